@@ -5,10 +5,14 @@ delivery wins, ties to the greater value with NULL losing. That rule is a total
 on rows, so the merge is associative, commutative and idempotent: applying deliveries
 in any order, in batches, or twice gives the same table.
 
-Each applied batch produces a new table version in its own folder, and a one-line
-commit record naming the version and the batch is written only after the version is
-complete. A rerun skips batches already committed and rewrites an uncommitted version
-from scratch, so a stop at any point loses nothing and applies nothing twice.
+The table is stored per year of the observation date. Applying a batch rewrites only
+the years its rows fall in: those years' current rows and the batch are merged and
+written as a new version of just those years, while every other year keeps its
+folder. A one-line commit record naming the batch, the new version and its years is
+written only after the data is complete, and the current table is, for every year,
+the folder of the latest commit that touched it. A rerun skips batches already
+committed and rewrites an uncommitted version from scratch, so a stop at any point
+loses nothing and applies nothing twice.
 """
 
 from __future__ import annotations
@@ -39,6 +43,7 @@ _LOG = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.StringType()),
+        T.StructField("years", T.ArrayType(T.IntegerType())),
         T.StructField("committed_at", T.TimestampType()),
     ]
 )
@@ -71,18 +76,20 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 
 class CurrentTable:
-    """A current-value table under ``root`` with versioned folders and a commit log."""
+    """A current-value table under ``root``: year partitions written copy-on-write,
+    versioned folders and a commit log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: tuple[int, set[str], dict[int, int]] | None = None
 
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version:08d}"
+    def _year_path(self, version: int, year: int) -> str:
+        return f"{self.root}/version={version:08d}/year={year}"
 
     def commits(self) -> DataFrame:
         try:
@@ -90,33 +97,56 @@ class CurrentTable:
         except Exception:
             return self.spark.createDataFrame([], _LOG)
 
-    def _state(self) -> tuple[int, set[str]]:
-        """Latest committed version and the batches it contains (a few rows per batch,
-        read on the driver only to steer the loop)."""
-        rows = self.commits().collect()
-        if not rows:
-            return 0, set()
-        return max(r.version for r in rows), {r.batch_id for r in rows}
+    def _state(self) -> tuple[int, set[str], dict[int, int]]:
+        """Latest version, applied batches and, per year, the version holding it.
+
+        The log has one small row per batch; it is read on the driver once per run to
+        steer the loop, and later commits of the run are tracked as they are made."""
+        if self._known is None:
+            version, applied, owner = 0, set(), {}
+            for r in sorted(self.commits().collect(), key=lambda r: r.version):
+                version = max(version, r.version)
+                applied.add(r.batch_id)
+                for y in r.years or []:
+                    owner[y] = r.version
+            self._known = (version, applied, owner)
+        return self._known
+
+    def _read(self, owner: dict[int, int], years) -> DataFrame:
+        paths = [self._year_path(owner[y], y) for y in sorted(years) if y in owner]
+        if not paths:
+            return self.spark.createDataFrame([], CURRENT)
+        return self.spark.read.schema(CURRENT).parquet(*paths)
 
     def current(self) -> DataFrame:
-        version, _ = self._state()
-        if version == 0:
-            return self.spark.createDataFrame([], CURRENT)
-        return self.spark.read.schema(CURRENT).parquet(self._version_path(version))
+        _, _, owner = self._state()
+        return self._read(owner, owner.keys())
 
     def merge(self, delivery: DataFrame, batch_id: str) -> bool:
         """Merge one batch of raw delivery rows; False when it was already applied."""
-        version, applied = self._state()
+        version, applied, owner = self._state()
         if batch_id in applied:
             return False
-        base = self.current() if version else self.spark.createDataFrame([], CURRENT)
-        merged = latest_per_key(base.unionByName(typed_delivery(delivery)))
+        rows = typed_delivery(delivery)
+        # The years a batch touches: at most one per calendar year of the archive.
+        years = sorted(
+            r[0] for r in rows.select(F.year("obs_date")).distinct().collect()
+        )
         target = version + 1
-        merged.write.mode("overwrite").parquet(self._version_path(target))
+        if years:
+            merged = latest_per_key(self._read(owner, years).unionByName(rows))
+            (
+                merged.withColumn("year", F.year("obs_date"))
+                .hint("rebalance", "year")
+                .write.mode("overwrite")
+                .partitionBy("year")
+                .parquet(f"{self.root}/version={target:08d}")
+            )
         record = self.spark.createDataFrame(
-            [(target, batch_id)], "version long, batch_id string"
+            [(target, batch_id, years)], "version long, batch_id string, years array<int>"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").json(self._log_path)
+        self._known = (target, applied | {batch_id}, {**owner, **{y: target for y in years}})
         return True
 
 

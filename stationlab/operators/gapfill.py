@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -70,17 +69,27 @@ def split_holdout(days: DataFrame, holdout_pct: int = 20) -> tuple[DataFrame, Da
     return days.where(bucket >= holdout_pct), days.where(bucket < holdout_pct)
 
 
-def _with_range_features(days: DataFrame, train: DataFrame) -> DataFrame:
-    """Adds the station's and station-month's mean daily range from training days,
-    falling back to the overall mean where a station has none."""
+def range_features(train: DataFrame) -> tuple[DataFrame, DataFrame, float]:
+    """Mean daily range per station and per station-month over training days, and the
+    overall mean. Both tables are one row per station (or station-month), small next to
+    the days, and are checkpointed so every use reads them instead of recomputing."""
     dtr = F.col("tmax") - F.col("tmin")
-    per_station = train.groupBy("station_id").agg(F.avg(dtr).alias("station_dtr"))
-    per_month = train.groupBy("station_id", "month").agg(F.avg(dtr).alias("month_dtr"))
-    overall = train.agg(F.avg(dtr)).scalar()
+    per_station = train.groupBy("station_id").agg(F.avg(dtr).alias("station_dtr")).checkpoint()
+    per_month = (
+        train.groupBy("station_id", "month").agg(F.avg(dtr).alias("month_dtr")).checkpoint()
+    )
+    overall = train.agg(F.avg(dtr)).first()[0]
+    return per_station, per_month, float(overall if overall is not None else 0.0)
+
+
+def with_range_features(days: DataFrame, ranges: tuple[DataFrame, DataFrame, float]) -> DataFrame:
+    """Adds the station's and station-month's mean range, falling back to the overall
+    mean where a station has no training day."""
+    per_station, per_month, overall = ranges
     return (
         days.join(per_station, "station_id", "left")
         .join(per_month, ["station_id", "month"], "left")
-        .withColumn("station_dtr", F.coalesce("station_dtr", overall))
+        .withColumn("station_dtr", F.coalesce("station_dtr", F.lit(overall)))
         .withColumn("month_dtr", F.coalesce("month_dtr", "station_dtr"))
     )
 
@@ -88,42 +97,45 @@ def _with_range_features(days: DataFrame, train: DataFrame) -> DataFrame:
 @dataclass
 class GapFillModel:
     model: LinearRegressionModel
+    ranges: tuple[DataFrame, DataFrame, float]
     holdout_rmse: float
     holdout_mae: float
     baseline_rmse: float
-    train_rows: int
+    holdout_rows: int
+
 
+def _assemble(df: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(df)
 
-def fit_gap_fill_model(days: DataFrame, holdout_pct: int = 20) -> tuple[GapFillModel, DataFrame]:
+
+def fit_gap_fill_model(days: DataFrame, holdout_pct: int = 20) -> GapFillModel:
     """Fit on complete station-days and score the held-out ones.
 
-    Returns the model with held-out errors (and those of the plain station-mean-range
-    baseline, TMIN + mean range) and the feature table for reuse."""
+    ``days`` should be materialised (see ``station_days``): training, scoring and
+    filling all read it. The held-out errors of the model and of the plain baseline
+    TMIN + station-month mean range come from one aggregate.
+    """
     complete = days.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
     train, held = split_holdout(complete, holdout_pct)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    train_f = assembler.transform(_with_range_features(train, train))
-    held_f = assembler.transform(_with_range_features(held, train))
-    lr = LinearRegression(featuresCol="features", labelCol="tmax", regParam=0.0)
-    model = lr.fit(train_f)
-    scored = model.transform(held_f)
-    ev = RegressionEvaluator(labelCol="tmax", predictionCol="prediction")
-    base = scored.withColumn("baseline", F.col("tmin") + F.col("month_dtr"))
-    result = GapFillModel(
-        model=model,
-        holdout_rmse=ev.evaluate(scored, {ev.metricName: "rmse"}),
-        holdout_mae=ev.evaluate(scored, {ev.metricName: "mae"}),
-        baseline_rmse=ev.evaluate(base, {ev.metricName: "rmse", ev.predictionCol: "baseline"}),
-        train_rows=model.summary.numInstances,
-    )
-    return result, train
-
-
-def fill_tmax_gaps(days: DataFrame, fitted: GapFillModel, train: DataFrame) -> DataFrame:
+    ranges = range_features(train)
+    lr = LinearRegression(featuresCol="features", labelCol="tmax", regParam=0.0, solver="normal")
+    model = lr.fit(_assemble(with_range_features(train, ranges)))
+    scored = model.transform(_assemble(with_range_features(held, ranges)))
+    err = F.col("prediction") - F.col("tmax")
+    base_err = F.col("tmin") + F.col("month_dtr") - F.col("tmax")
+    m = scored.agg(
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(base_err * base_err)).alias("base_rmse"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    return GapFillModel(model, ranges, m.rmse, m.mae, m.base_rmse, m.n)
+
+
+def fill_tmax_gaps(days: DataFrame, fitted: GapFillModel) -> DataFrame:
     """Station-days with TMIN but no TMAX, with the estimated TMAX in tenths."""
     gaps = days.where(F.col("tmin").isNotNull() & F.col("tmax").isNull())
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    scored = fitted.model.transform(assembler.transform(_with_range_features(gaps, train)))
+    scored = fitted.model.transform(_assemble(with_range_features(gaps, fitted.ranges)))
     return scored.select(
         "station_id",
         "obs_date",

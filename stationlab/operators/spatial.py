@@ -165,10 +165,11 @@ def nearest_station_neighbor(
 
     Stations sharing a position are each other's nearest at distance 0: the smallest
     other ID there, found with two aggregates. The remaining positions search a grid
-    from cells of about ``finest_km`` upwards, growing ``step``-fold per level; each
-    level joins only the still unanswered positions to the positions in their 27
-    neighbouring cells, and answers those whose best candidate is provably nearest.
-    The coarsest level has cells larger than the sphere, so every position is answered.
+    whose first cells are an eighth of the mean spacing of the positions (never below
+    ``finest_km``), growing ``step``-fold per level; each level joins only the still
+    unanswered positions to the positions in their 27 neighbouring cells, and answers
+    those whose best candidate is provably nearest. The coarsest level has cells larger
+    than the sphere, so every position is answered.
     """
     ensure_checkpoint_dir(spark)
     pts = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
@@ -199,7 +200,9 @@ def nearest_station_neighbor(
     cand = _with_xyz(pos.select("rep", "latitude", "longitude"))
     todo = cand.join(pos.where(F.col("k") == 1).select("rep"), "rep", "left_semi")
     answered: DataFrame | None = None
-    side = chord_from_km(finest_km)
+    n_positions = max(pos.count(), 1)
+    mean_spacing = math.sqrt(4 * math.pi / n_positions)
+    side = max(chord_from_km(finest_km), mean_spacing / 8)
     while True:
         final = side >= 2.0
         q = todo.select(

@@ -33,13 +33,14 @@ def file_block_report(spark: SparkSession, data_dir: str, block_bytes: int = 134
 def write_typed_table(typed: DataFrame, path: str) -> None:
     """Write typed observations partitioned by year, replacing an earlier run.
 
-    No shuffle before the write: the yearly source files make each input split mostly
-    one year, so each task writes few year folders, and rows sorted by year within a
-    task keep one open file per task at a time.
+    The ``rebalance`` hint shuffles rows by year and lets AQE size the output
+    partitions: small years are packed together and a dense year is split over several
+    tasks, so each year gets a few files of a sensible size instead of one file per
+    task and year, and no single task writes a whole dense year.
     """
     (
         typed.withColumn("year", F.year("obs_date"))
-        .sortWithinPartitions("year")
+        .hint("rebalance", "year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlab.operators import clustering, gapfill, spatial
 from stationlab.plans.common import export_csv
 from stationlab.sources import tables
+from stationlab.workspace import ensure_checkpoint_dir
 
 
 def station_pair_table(spark: SparkSession, data_dir: str, country: str = "NZ") -> DataFrame:
@@ -50,7 +51,13 @@ def station_kmeans_regions(spark: SparkSession, data_dir: str, k: int = 20) -> D
 
 
 def tmax_gap_fill_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the TMAX model on complete station-days and fill every TMAX gap."""
-    days = gapfill.station_days(tables.observations(spark, data_dir), tables.stations(spark, data_dir))
-    fitted, train = gapfill.fit_gap_fill_model(days)
-    return gapfill.fill_tmax_gaps(days, fitted, train)
+    """Fit the TMAX model on complete station-days and fill every TMAX gap.
+
+    The station-day table feeds training, scoring and filling, so it is checkpointed
+    to the shared folder once (cutting its lineage) rather than recomputed."""
+    ensure_checkpoint_dir(spark)
+    days = gapfill.station_days(
+        tables.observations(spark, data_dir), tables.stations(spark, data_dir)
+    ).checkpoint()
+    fitted = gapfill.fit_gap_fill_model(days)
+    return gapfill.fill_tmax_gaps(days, fitted)
