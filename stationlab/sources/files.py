@@ -15,8 +15,10 @@ _YEAR_FILE = r"^([0-9]{4})\.csv\.gz$"
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
     """``path, bytes, modified_at`` of every file under ``root``, without reading contents.
 
-    The binary-file source lists files on the executors' side of the file system API;
-    selecting only metadata columns leaves the content unread.
+    The binary-file source lists files through the file system API; selecting only
+    metadata columns leaves the content unread. Spark's file sources skip zero-byte
+    files, so empty markers (``_SUCCESS``, an empty ``.tmp``) do not appear here; a
+    listing table produced by the storage layer (as ``archive_files``) keeps them.
     """
     return (
         spark.read.format("binaryFile")
