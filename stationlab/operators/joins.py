@@ -31,3 +31,22 @@ def attach_dimension(
     if fits_broadcast(dim, max_rows):
         return facts.join(F.broadcast(dim), key, "left")
     return facts.join(dim, key, "left")
+
+
+def filter_by_keys(
+    facts: DataFrame,
+    keys: DataFrame,
+    key: str,
+    how: str = "left_anti",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Keep (``left_semi``) or drop (``left_anti``) the facts whose key is in ``keys``.
+
+    With the key list measured small it is broadcast, so the facts are filtered where
+    they are read and a key holding a large share of the facts never lands in one task;
+    otherwise a shuffled join, whose skewed partitions AQE splits.
+    """
+    ids = keys.select(key).distinct()
+    if fits_broadcast(ids, max_rows):
+        return facts.join(F.broadcast(ids), key, how)
+    return facts.join(ids, key, how)

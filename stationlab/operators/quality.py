@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import int_value, is_int_text, obs_date, obs_year
+from stationlab.operators.joins import filter_by_keys
 from stationlab.schemas import RAW_OBSERVATION_COLUMNS
 
 # Physically plausible bounds in tenths of a unit, inclusive: temperatures in tenths of
@@ -33,8 +34,9 @@ def orphan_station_ids(raw: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def orphan_observations(raw: DataFrame, stations: DataFrame) -> DataFrame:
-    """Observation rows, unchanged, whose station is not in the station list."""
-    return raw.join(stations.select("station_id"), "station_id", "left_anti").select(
+    """Observation rows, unchanged, whose station is not in the station list. The
+    station IDs are broadcast when measured small, so observations are not shuffled."""
+    return filter_by_keys(raw, stations, "station_id", "left_anti").select(
         *RAW_OBSERVATION_COLUMNS
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import country_code, int_value, obs_year, round_half_up_ratio
+from stationlab.operators.joins import fits_broadcast
 from stationlab.operators.stations import join_countries, with_country_code
 
 RAINFALL_COLUMNS = ("country_code", "year", "avg_prcp", "country_name")
@@ -57,14 +58,18 @@ def rainfall_named(raw: DataFrame, countries: DataFrame, element: str = "PRCP")
 def rainfall_station_points(rainfall: DataFrame, stations: DataFrame) -> DataFrame:
     """Each country-year row repeated at every station of its country (a point layer).
 
-    A country without stations keeps one row with NULL coordinates. Both sides are
-    hash-partitioned on the country code; the output is years x stations per country,
-    so it is written as many files and never gathered.
+    A country without stations keeps one row with NULL coordinates. The rainfall table
+    has one row per country code and year, so it is small whatever the archive's size;
+    once measured to fit it is broadcast and the stations stream past it where they are
+    read, so a country with many stations is spread over all tasks instead of one. The
+    output is years x stations per country, so it is written as many files.
     """
     points = with_country_code(stations).select("country_code", "longitude", "latitude")
-    return rainfall.join(points, "country_code", "left").select(
-        *RAINFALL_COLUMNS, "longitude", "latitude"
-    )
+    if fits_broadcast(rainfall):
+        joined = points.join(F.broadcast(rainfall), "country_code", "right")
+    else:
+        joined = rainfall.join(points, "country_code", "left")
+    return joined.select(*RAINFALL_COLUMNS, "longitude", "latitude")
 
 
 def resolve_iso3(rainfall: DataFrame, iso_codes: DataFrame) -> DataFrame:

@@ -34,36 +34,38 @@ PAIR_COLUMNS = (
 )
 
 
-def station_pairs(stations: DataFrame, country: str = "NZ") -> DataFrame:
+def station_pairs(stations: DataFrame, country: str = "NZ", per_task: int = 500) -> DataFrame:
     """All ordered pairs of different stations of one country with their distance.
 
-    The output is n(n-1) rows by definition; it is formed by an equi-join on the
-    country code of the already filtered stations (both sides pruned at the scan),
-    never by a Cartesian product of the station list. Stations sharing a name still
-    pair, since stations are told apart by ID.
+    The output is n(n-1) rows by definition. It is formed by an equi-join of the
+    country's stations (both sides pruned at the scan), never by a Cartesian product
+    of the station list. To keep a large country from landing in one task, origins are
+    spread over ``ceil(n / per_task)`` buckets by a hash of their ID and destinations
+    copied into every bucket, so each task pairs at most about ``per_task`` origins with
+    the destinations. Stations sharing a name still pair, since IDs tell them apart.
     """
     local = stations.where(F.col("station_id").startswith(country)).select(
-        F.substring("station_id", 1, len(country)).alias("cc"),
         "station_id",
         "station_name",
         "latitude",
         "longitude",
     )
+    buckets = max(1, -(-local.count() // per_task))
     orig = local.select(
-        "cc",
+        F.pmod(F.xxhash64("station_id"), F.lit(buckets)).alias("bucket"),
         F.col("station_id").alias("orig_id"),
         F.col("station_name").alias("orig_name"),
         F.col("latitude").alias("orig_latitude"),
         F.col("longitude").alias("orig_longitude"),
     )
     dest = local.select(
-        "cc",
+        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
         F.col("station_id").alias("dest_id"),
         F.col("station_name").alias("dest_name"),
         F.col("latitude").alias("dest_latitude"),
         F.col("longitude").alias("dest_longitude"),
     )
-    pairs = orig.join(dest, "cc").where(F.col("orig_id") != F.col("dest_id"))
+    pairs = orig.join(dest, "bucket").where(F.col("orig_id") != F.col("dest_id"))
     distance = haversine_km("orig_longitude", "orig_latitude", "dest_longitude", "dest_latitude")
     return pairs.select(*PAIR_COLUMNS[:-1], F.round(distance, 2).alias("distance_km"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import country_code, int_value, obs_date
+from stationlab.operators.joins import attach_dimension
 from stationlab.operators.timeseries import daily_values_by_year
 from stationlab.schemas import TEMPERATURE_ELEMENTS
 
@@ -45,7 +46,7 @@ def named_series(extract: DataFrame, stations: DataFrame, country: str = "NZ") -
     names = stations.where(F.col("station_id").startswith(country)).select(
         "station_id", "station_name"
     )
-    return extract.join(names, "station_id", "left").select(
+    return attach_dimension(extract, names, "station_id").select(
         "obs_date", "element", "value", "station_name"
     )
 
