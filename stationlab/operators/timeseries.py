@@ -13,13 +13,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import day_number, int_value, obs_date
 from stationlab.schemas import CORE_ELEMENTS
 
 
+_VALUE_SPAN = 1 << 33
+_VALUE_SHIFT = (1 << 31) + 1
+
+
+def delivery_rank(loaded_at: Column, value: Column) -> Column:
+    """One exact number ordering deliveries as the merge does: later ``loaded_at`` first,
+    then the greater value, a NULL value last.
+
+    ``micros * 2^33 + (value + 2^31 + 1)`` (0 for NULL) as a 38-digit decimal keeps both
+    parts exactly, and ``max`` over it is a hash aggregate with a fixed-size buffer
+    (a struct would force a sort-based aggregate).
+    """
+    rank = F.when(value.isNull(), F.lit(0)).otherwise(value.cast("long") + F.lit(_VALUE_SHIFT))
+    micros = F.unix_micros(loaded_at).cast("decimal(38,0)")
+    return micros * F.lit(_VALUE_SPAN).cast("decimal(38,0)") + rank.cast("decimal(38,0)")
+
+
+def ranked_value(rank: Column) -> Column:
+    """The value a ``delivery_rank`` was built from."""
+    low = F.pmod(rank, F.lit(_VALUE_SPAN).cast("decimal(38,0)")).cast("long")
+    return F.when(low > 0, (low - F.lit(_VALUE_SHIFT)).cast("int"))
+
+
 def daily_values_by_year(
     raw: DataFrame, elements: Sequence[str], lookback_days: int = 0
 ) -> DataFrame:
@@ -38,7 +61,7 @@ def daily_values_by_year(
             "station_id",
             obs_date("obs_date").alias("obs_date"),
             "element",
-            F.struct(F.col("loaded_at"), int_value("value").alias("value")).alias("delivery"),
+            delivery_rank(F.col("loaded_at"), int_value("value")).alias("delivery"),
         )
         .where(F.col("obs_date").isNotNull())
         .withColumn("year", F.year("obs_date"))
@@ -67,7 +90,7 @@ def daily_values_by_year(
             "is_context",
             "obs_date",
             "element",
-            F.col("delivery.value").alias("value"),
+            ranked_value(F.col("delivery")).alias("value"),
         )
     )
 
