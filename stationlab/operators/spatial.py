@@ -199,10 +199,11 @@ def nearest_station_neighbor(
     )
 
     # Lone positions: grid search against all positions (represented by their rep).
-    cand = _with_xyz(pos.select("rep", "latitude", "longitude"))
-    todo = cand.join(pos.where(F.col("k") == 1).select("rep"), "rep", "left_semi")
-    answered: DataFrame | None = None
-    n_positions = max(pos.count(), 1)
+    # Every level reads the positions, so they are materialised once.
+    cand = _with_xyz(pos.select("rep", "latitude", "longitude", "k")).checkpoint()
+    n_positions = max(cand.count(), 1)
+    todo = cand.where(F.col("k") == 1).drop("k")
+    answered: list[DataFrame] = []
     mean_spacing = math.sqrt(4 * math.pi / n_positions)
     side = max(chord_from_km(finest_km), mean_spacing / 8)
     while True:
@@ -223,22 +224,34 @@ def nearest_station_neighbor(
         c = cand.select("rep", "latitude", "longitude", *_cells(side))
         pairs = q.join(c, ["cx", "cy", "cz"]).where(F.col("rep") != F.col("q_id"))
         d = haversine_km("q_lon", "q_lat", "longitude", "latitude")
-        best = pairs.groupBy("q_id").agg(F.min(F.struct(d.alias("d"), F.col("rep").alias("n"))).alias("b"))
+        best = pairs.groupBy("q_id").agg(
+            F.min(F.struct(d.alias("d"), F.col("rep").alias("n"))).alias("b")
+        )
         # Within this arc every point lies in the searched cells, so the best is exact.
         safe_km = 2 * EARTH_RADIUS_KM * math.asin(min(side / 2.0, 1.0)) * (1 - 1e-9)
-        ok = best.where(F.lit(final) | (F.col("b.d") <= safe_km)).select(
-            F.col("q_id").alias("station_id"),
-            F.col("b.n").alias("neighbor_id"),
-            F.round("b.d", 2).alias("distance_km"),
-        ).checkpoint()
-        answered = ok if answered is None else answered.unionByName(ok)
+        done = F.lit(final) | F.coalesce(F.col("b.d") <= safe_km, F.lit(False))
+        # One materialisation per level yields both the answers and what is left.
+        level = (
+            todo.join(best.withColumnRenamed("q_id", "rep"), "rep", "left")
+            .withColumn("done", done)
+            .checkpoint()
+        )
+        answered.append(
+            level.where(F.col("done") & F.col("b").isNotNull()).select(
+                F.col("rep").alias("station_id"),
+                F.col("b.n").alias("neighbor_id"),
+                F.round("b.d", 2).alias("distance_km"),
+            )
+        )
         if final:
             break
-        todo = todo.join(ok.select(F.col("station_id").alias("rep")), "rep", "left_anti").checkpoint()
+        todo = level.where(~F.col("done")).drop("b", "done")
         if todo.isEmpty():
             break
         side *= step
-    return shared.unionByName(answered)
+    for part in answered:
+        shared = shared.unionByName(part)
+    return shared
 
 
 def proximity_groups(
