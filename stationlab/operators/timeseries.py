@@ -217,3 +217,75 @@ def latest_readings(raw: DataFrame) -> DataFrame:
         F.col("r.value").alias("value"),
         F.col("r.loaded_at").alias("loaded_at"),
     )
+
+
+def monthly_climatology(raw: DataFrame) -> DataFrame:
+    """Per station and calendar month over all years: mean daily TMAX, TMIN and PRCP of
+    the current daily values, and how many days each mean is over.
+
+    Sums and counts are taken per (station, year, month) on the year clustering of the
+    daily values (no second shuffle of days), then folded per station and month, which
+    moves at most years x 12 small rows per station.
+    """
+    daily = daily_values_by_year(raw, ("TMAX", "TMIN", "PRCP")).where(F.col("value").isNotNull())
+    parts = []
+    for e in ("TMAX", "TMIN", "PRCP"):
+        is_e = F.col("element") == e
+        parts += [
+            F.sum(F.when(is_e, F.col("value"))).cast("long").alias(f"{e.lower()}_sum"),
+            F.count_if(is_e).alias(f"{e.lower()}_days"),
+        ]
+    per_year = daily.groupBy("station_id", "block", F.month("obs_date").alias("month")).agg(*parts)
+    folded = per_year.groupBy("station_id", "month").agg(
+        *[F.sum(c).cast("long").alias(c) for c in per_year.columns[3:]]
+    )
+    means = []
+    for e in ("tmax", "tmin", "prcp"):
+        n = F.col(f"{e}_days")
+        means.append(F.when(n > 0, F.col(f"{e}_sum") / n).alias(f"{e}_mean"))
+    return folded.select(
+        "station_id",
+        F.col("month").cast("int"),
+        *means,
+        "tmax_days",
+        "tmin_days",
+        "prcp_days",
+    )
+
+
+_LOW32 = (1 << 32) - 1
+_DATE_BIAS = (1 << 31) - 1
+
+
+def record_extremes(raw: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
+    """Per station and element: the highest and lowest current daily value, the earliest
+    day each was reached, and the number of days with a value.
+
+    Value and day are packed into one long (value in the high 32 bits, a day code in the
+    low 32 bits ordered so that ``max`` prefers the earliest day of the highest value and
+    ``min`` the earliest day of the lowest), so both are plain hash aggregates: first per
+    station-year on the year clustering, then per station over those few rows.
+    """
+    daily = daily_values_by_year(raw, elements).where(F.col("value").isNotNull())
+    high = F.col("value").cast("long") * F.lit(1 << 32)
+    dn = day_number("obs_date").cast("long")
+    per_year = daily.groupBy("station_id", "block", "element").agg(
+        F.max(high + (F.lit(_DATE_BIAS) - dn)).alias("hi"),
+        F.min(high + (dn + F.lit(_DATE_BIAS + 1))).alias("lo"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    best = per_year.groupBy("station_id", "element").agg(
+        F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.sum("days").cast("long").alias("days")
+    )
+    def low_bits(c: str) -> Column:
+        return F.col(c).bitwiseAND(F.lit(_LOW32))
+
+    return best.select(
+        "station_id",
+        "element",
+        F.shiftright("hi", 32).cast("int").alias("max_value"),
+        F.date_from_unix_date((F.lit(_DATE_BIAS) - low_bits("hi")).cast("int")).alias("max_date"),
+        F.shiftright("lo", 32).cast("int").alias("min_value"),
+        F.date_from_unix_date((low_bits("lo") - F.lit(_DATE_BIAS + 1)).cast("int")).alias("min_date"),
+        "days",
+    )

@@ -99,3 +99,13 @@ def approx_element_value_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_stations_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_stations_per_country_year(tables.observations(spark, data_dir))
+
+
+def station_monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month, mean daily TMAX, TMIN and PRCP over all years."""
+    return timeseries.monthly_climatology(tables.observations(spark, data_dir))
+
+
+def station_record_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and core element, the record high and low daily values and their days."""
+    return timeseries.record_extremes(tables.observations(spark, data_dir))
