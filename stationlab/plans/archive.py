@@ -12,7 +12,7 @@ from stationlab.operators import observations as obs
 from stationlab.operators import quality, temperature
 from stationlab.plans.common import enriched_stations, export_csv_gzip
 from stationlab.schemas import RAW_OBSERVATIONS, TYPED_OBSERVATIONS
-from stationlab.sources import files, sinks, tables
+from stationlab.sources import daily_csv, files, sinks, tables
 from stationlab.workspace import output_path
 
 TYPED_WITH_YEAR = T.StructType(TYPED_OBSERVATIONS.fields + [T.StructField("year", T.IntegerType())])
@@ -60,22 +60,12 @@ def ingest_observation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_table(spark, path)
 
 
-def ingest_daily_csv(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
-    """Type headerless yearly CSV files (``daily/YYYY.csv.gz``) into the typed table.
-
-    The CSV is read with the fixed eight-field schema and no inference; dates and values
-    are typed from text so malformed fields become NULL instead of failing the job.
-    """
-    from stationlab.schemas import DAILY_CSV
-
-    raw = (
-        spark.read.schema(DAILY_CSV)
-        .option("header", False)
-        .option("inferSchema", False)
-        .csv(csv_path)
-        .withColumn("source_file", F.regexp_extract(F.input_file_name(), r"(daily/[^/]+)$", 1))
-        .withColumn("loaded_at", F.current_timestamp())
-    )
+def ingest_daily_csv(
+    spark: SparkSession, root: str, out_path: str, years: Iterable[int] | None = None
+) -> DataFrame:
+    """Type the yearly CSV files under ``root/daily`` (all, or the chosen years) into the
+    typed table at ``out_path``, replacing it, and return the written table."""
+    raw = daily_csv.read_daily_csv(spark, root, years)
     write_typed_table(obs.typed_observations(raw), out_path)
     return read_typed_table(spark, out_path)
 
