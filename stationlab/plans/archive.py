@@ -10,10 +10,9 @@ from pyspark.sql import types as T
 
 from stationlab.operators import observations as obs
 from stationlab.operators import quality, temperature
-from stationlab.plans.common import enriched_stations, export_csv_gzip
+from stationlab.plans.common import enriched_stations, export_csv_gzip, job_path
 from stationlab.schemas import RAW_OBSERVATIONS, TYPED_OBSERVATIONS
 from stationlab.sources import daily_csv, files, sinks, tables
-from stationlab.workspace import output_path
 
 TYPED_WITH_YEAR = T.StructType(TYPED_OBSERVATIONS.fields + [T.StructField("year", T.IntegerType())])
 
@@ -55,7 +54,7 @@ def ingest_observation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every observation row and write one table partitioned by year; returns the
     written table. Rerunning replaces it, so no row is written twice."""
     raw = tables.observations(spark, data_dir)
-    path = output_path(spark, "observations_typed")
+    path = job_path(spark, data_dir, "observations_typed")
     write_typed_table(obs.typed_observations(raw), path)
     return read_typed_table(spark, path)
 
@@ -75,10 +74,10 @@ def quarantine_malformed_observations(spark: SparkSession, data_dir: str) -> Dat
     to the typed table; returns the quarantine table."""
     raw = tables.observations(spark, data_dir)
     checked = quality.validation_reason(raw)
-    q_path = output_path(spark, "observations_quarantine")
+    q_path = job_path(spark, data_dir, "observations_quarantine")
     checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(q_path)
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    write_typed_table(obs.typed_observations(valid), output_path(spark, "observations_valid"))
+    write_typed_table(obs.typed_observations(valid), job_path(spark, data_dir, "observations_valid"))
     schema = T.StructType(RAW_OBSERVATIONS.fields + [T.StructField("reason", T.StringType())])
     return spark.read.schema(schema).parquet(q_path)
 
@@ -187,7 +186,7 @@ def observation_sample_with_stations(spark: SparkSession, data_dir: str, n: int
         "station_id", "station_name", "country_name", "latitude", "longitude"
     )
     joined = typed.join(dim, "station_id", "left")
-    return export_csv_gzip(spark, joined, "observation_sample")
+    return export_csv_gzip(spark, joined, data_dir, "observation_sample")
 
 
 def sample_station_check(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
@@ -241,7 +240,7 @@ def export_row_audit(spark: SparkSession, data_dir: str, country: str = "NZ") ->
     """Write a country's temperature extract as headerless CSV, read the lines back and
     compare the line count with the extract's row count."""
     extract = temperature.country_temperature_extract(tables.observations(spark, data_dir), country)
-    path = output_path(spark, "export_row_audit")
+    path = job_path(spark, data_dir, "export_row_audit")
     sinks.write_csv(extract, path, header=False, mode="overwrite")
     table_rows = extract.agg(F.count(F.lit(1)).alias("table_rows"))
     file_rows = sinks.count_lines(spark, path)

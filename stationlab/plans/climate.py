@@ -18,7 +18,9 @@ def _extract(spark: SparkSession, data_dir: str, country: str) -> DataFrame:
 
 def nz_temperature_extract(spark: SparkSession, data_dir: str, country: str = "NZ") -> DataFrame:
     """A country's TMIN and TMAX rows, exported as one CSV file."""
-    return export_single_csv(spark, _extract(spark, data_dir, country), f"{country.lower()}_temperature")
+    return export_single_csv(
+        spark, _extract(spark, data_dir, country), data_dir, f"{country.lower()}_temperature"
+    )
 
 
 def nz_temperature_coverage(spark: SparkSession, data_dir: str, country: str = "NZ") -> DataFrame:
@@ -33,6 +35,7 @@ def nz_named_temperature_series(spark: SparkSession, data_dir: str, country: str
     return export_single_csv(
         spark,
         series,
+        data_dir,
         f"{country.lower()}_named_temperature_series",
         order_by=[F.col("station_name").asc_nulls_last(), F.col("obs_date").asc_nulls_last()],
     )
@@ -42,7 +45,11 @@ def nz_daily_mean_temperature(spark: SparkSession, data_dir: str, country: str =
     """Daily mean per element over the country's stations, exported as one CSV file."""
     means = temperature.daily_mean(_extract(spark, data_dir, country))
     return export_single_csv(
-        spark, means, f"{country.lower()}_daily_mean_temperature", order_by=["obs_date", "element"]
+        spark,
+        means,
+        data_dir,
+        f"{country.lower()}_daily_mean_temperature",
+        order_by=["obs_date", "element"],
     )
 
 

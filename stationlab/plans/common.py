@@ -3,6 +3,7 @@ write-then-read-back step of exports."""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +31,17 @@ def enriched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def job_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The output folder of job ``name`` over the tables in ``data_dir``: one per job and
+    input, so a rerun replaces its own output and never another input's."""
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, name, digest)
+
+
 def export_single_csv(
     spark: SparkSession,
     df: DataFrame,
+    data_dir: str,
     name: str,
     *,
     order_by: Sequence[str | Column] | None = None,
@@ -41,20 +50,22 @@ def export_single_csv(
     """Write ``df`` as one CSV file under the job's output folder, replacing an earlier
     run, and return the written rows read back (so the caller reads the file, not a
     second evaluation of the plan)."""
-    path = output_path(spark, name)
+    path = job_path(spark, data_dir, name)
     sinks.write_single_csv(df, path, order_by=order_by, header=header)
     return sinks.read_csv(spark, path, df.schema, header=header)
 
 
-def export_csv(spark: SparkSession, df: DataFrame, name: str, *, header: bool = True) -> DataFrame:
+def export_csv(
+    spark: SparkSession, df: DataFrame, data_dir: str, name: str, *, header: bool = True
+) -> DataFrame:
     """Write ``df`` as a multi-part CSV, replacing an earlier run, and read it back."""
-    path = output_path(spark, name)
+    path = job_path(spark, data_dir, name)
     sinks.write_csv(df, path, header=header, mode="overwrite")
     return sinks.read_csv(spark, path, df.schema, header=header)
 
 
-def export_csv_gzip(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def export_csv_gzip(spark: SparkSession, df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write ``df`` as gzip CSV with a header, replacing an earlier run, and read it back."""
-    path = output_path(spark, name)
+    path = job_path(spark, data_dir, name)
     sinks.write_csv_gzip(df, path)
     return sinks.read_csv(spark, path, df.schema, header=True)

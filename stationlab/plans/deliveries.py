@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.deliveries import merge_in_batches
+from stationlab.plans.common import job_path
 from stationlab.sources import tables
-from stationlab.workspace import output_path
 
 
 def merge_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +16,6 @@ def merge_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFram
 
     The table lives under the shared folder, one per source folder; rerunning skips
     batches already committed, so a rerun or a restart changes nothing."""
-    slug = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
-    root = output_path(spark, "current_observations", slug)
+    root = job_path(spark, data_dir, "current_observations")
     raw = tables.observations(spark, data_dir)
     return merge_in_batches(spark, raw, root, F.year("loaded_at"))

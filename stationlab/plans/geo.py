@@ -18,7 +18,7 @@ def station_pair_table(spark: SparkSession, data_dir: str, country: str = "NZ")
 def nz_station_pair_distances(spark: SparkSession, data_dir: str, country: str = "NZ") -> DataFrame:
     """Every ordered pair of a country's stations with the distance, written as CSV."""
     return export_csv(
-        spark, station_pair_table(spark, data_dir, country), f"{country.lower()}_station_pairs"
+        spark, station_pair_table(spark, data_dir, country), data_dir, f"{country.lower()}_station_pairs"
     )
 
 

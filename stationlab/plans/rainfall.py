@@ -22,6 +22,7 @@ def rainfall_by_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_single_csv(
         spark,
         rainfall_table(spark, data_dir),
+        data_dir,
         "rainfall_by_country_year",
         order_by=["country_code", "year"],
     )
@@ -53,7 +54,7 @@ def rainfall_station_points(spark: SparkSession, data_dir: str) -> DataFrame:
     points = rainfall.rainfall_station_points(
         rainfall_table(spark, data_dir), tables.stations(spark, data_dir)
     )
-    return export_csv(spark, points, "rainfall_station_points")
+    return export_csv(spark, points, data_dir, "rainfall_station_points")
 
 
 def resolve_rainfall_iso3(spark: SparkSession, data_dir: str) -> DataFrame:

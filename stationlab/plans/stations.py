@@ -31,7 +31,7 @@ def raw_line_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
 
 def build_enriched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension, written as gzip CSV with a header and read back."""
-    return export_csv_gzip(spark, enriched_stations(spark, data_dir), "enriched_stations")
+    return export_csv_gzip(spark, enriched_stations(spark, data_dir), data_dir, "enriched_stations")
 
 
 def station_active_span(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +94,13 @@ def stations_per_country_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stations_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations per country, written as CSV and read back."""
-    return export_csv(spark, stations_per_country_table(spark, data_dir), "stations_per_country")
+    return export_csv(spark, stations_per_country_table(spark, data_dir), data_dir, "stations_per_country")
 
 
 def stations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """US stations per state, written as CSV and read back."""
     counts = st.stations_per_state(tables.stations(spark, data_dir), states(spark, data_dir))
-    return export_csv(spark, counts, "stations_per_state")
+    return export_csv(spark, counts, data_dir, "stations_per_state")
 
 
 def top_countries_by_stations(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
