@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import country_code, int_value, obs_date, obs_year
@@ -18,6 +18,18 @@ from stationlab.schemas import CORE_ELEMENTS
 KEY = ("station_id", "obs_date", "element")
 
 
+def filter_core_elements(raw: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
+    """Rows of the core elements only; an ``IN`` list the Parquet scan evaluates."""
+    return raw.where(F.col("element").isin(list(elements)))
+
+
+def with_element_indicators(df: DataFrame, elements: Sequence[str] = ("TMIN", "TMAX")) -> DataFrame:
+    """Adds a 0/1 column per element (named after it) marking the rows of that element."""
+    return df.withColumns(
+        {e: F.when(F.col("element") == e, F.lit(1)).otherwise(F.lit(0)) for e in elements}
+    )
+
+
 def typed_observations(raw: DataFrame) -> DataFrame:
     """Every raw row with a typed date and value; nothing dropped or deduplicated.
 
@@ -125,7 +137,7 @@ def observation_counts_by_file(
 def core_element_counts(raw: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
     """Rows with a valid date per core element, most first."""
     return (
-        raw.where(F.col("element").isin(list(elements)))
+        filter_core_elements(raw, elements)
         .where(obs_date("obs_date").isNotNull())
         .groupBy("element")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -142,8 +154,6 @@ def busiest_stations(raw: DataFrame, k: int = 10) -> DataFrame:
     per_station = raw.groupBy("station_id").agg(F.count(F.lit(1)).alias("n"))
     total = per_station.agg(F.sum("n")).scalar()
     ranked = per_station.orderBy(F.desc("n"), "station_id").limit(k)
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.desc("n"), "station_id")
     return ranked.select(
         F.row_number().over(w).cast("int").alias("rank"),
@@ -159,8 +169,6 @@ def quality_flag_summary(raw: DataFrame) -> DataFrame:
     The share's denominator is a window over the already aggregated (element, flag)
     rows, a handful per element, not over observations.
     """
-    from pyspark.sql import Window
-
     counts = raw.groupBy("element", "q_flag").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("element")
     return counts.select("element", "q_flag", "n", (F.col("n") / F.sum("n").over(w)).alias("share"))

@@ -201,3 +201,11 @@ def test_delivery_merge_restarts_after_an_uncommitted_write(spark, tmp_path):
     resumed.merge(raw.where(F.col("value") != "1"), "b")
     got = sorted((str(r.obs_date), r.value) for r in deliveries.CurrentTable(spark, root).current().collect())
     assert got == [("2020-01-01", 2), ("2021-01-01", 5)]
+
+
+def test_element_helpers(spark):
+    raw = raw_rows(spark, [("S1", "20200101", "TMIN", "1", 0), ("S1", "20200101", "WT01", "1", 0),
+                           ("S1", "20200101", "TMAX", "2", 0)])
+    marked = observations.with_element_indicators(raw).select("element", "TMIN", "TMAX").collect()
+    assert {tuple(r) for r in marked} == {("TMIN", 1, 0), ("WT01", 0, 0), ("TMAX", 0, 1)}
+    assert {r.element for r in observations.filter_core_elements(raw).collect()} == {"TMIN", "TMAX"}
