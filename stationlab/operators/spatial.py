@@ -156,22 +156,67 @@ def positions(stations: DataFrame) -> DataFrame:
     )
 
 
+def _search_level(todo: DataFrame, cand: DataFrame, side: float) -> DataFrame:
+    """One grid level of the nearest-neighbour search, materialised: every still open
+    position with its best candidate among the positions of the 27 cells around it
+    (``b``, NULL when there is none) and whether that answer is proven (``done``)."""
+    final = side >= 2.0
+    q = todo.select(
+        F.col("rep").alias("q_id"),
+        F.col("latitude").alias("q_lat"),
+        F.col("longitude").alias("q_lon"),
+        *_cells(side),
+    ).select("*", F.inline(_offsets(1))).select(
+        "q_id",
+        "q_lat",
+        "q_lon",
+        (F.col("cx") + F.col("dx")).alias("cx"),
+        (F.col("cy") + F.col("dy")).alias("cy"),
+        (F.col("cz") + F.col("dz")).alias("cz"),
+    )
+    c = cand.select("rep", "latitude", "longitude", *_cells(side))
+    pairs = q.join(c, ["cx", "cy", "cz"]).where(F.col("rep") != F.col("q_id"))
+    d = haversine_km("q_lon", "q_lat", "longitude", "latitude")
+    best = pairs.groupBy("q_id").agg(
+        F.min(F.struct(d.alias("d"), F.col("rep").alias("n"))).alias("b")
+    )
+    # Within this arc every point lies in the searched cells, so the best is exact.
+    safe_km = 2 * EARTH_RADIUS_KM * math.asin(min(side / 2.0, 1.0)) * (1 - 1e-9)
+    done = F.lit(final) | F.coalesce(F.col("b.d") <= safe_km, F.lit(False))
+    return (
+        todo.join(best.withColumnRenamed("q_id", "rep"), "rep", "left")
+        .withColumn("done", done)
+        .checkpoint()
+    )
+
+
+def _answers(level: DataFrame) -> DataFrame:
+    return level.where(F.col("done") & F.col("b").isNotNull()).select(
+        F.col("rep").alias("station_id"),
+        F.col("b.n").alias("neighbor_id"),
+        F.round("b.d", 2).alias("distance_km"),
+    )
+
+
 def nearest_station_neighbor(
     spark: SparkSession,
     stations: DataFrame,
     finest_km: float = 0.01,
     step: int = 4,
+    crowd: int = 64,
 ) -> DataFrame:
     """For every station with coordinates, the nearest other station and the distance
     rounded to two decimals; ties go to the smaller station ID.
 
     Stations sharing a position are each other's nearest at distance 0: the smallest
-    other ID there, found with two aggregates. The remaining positions search a grid
-    whose first cells are an eighth of the mean spacing of the positions (never below
-    ``finest_km``), growing ``step``-fold per level; each level joins only the still
-    unanswered positions to the positions in their 27 neighbouring cells, and answers
-    those whose best candidate is provably nearest. The coarsest level has cells larger
-    than the sphere, so every position is answered.
+    other ID there, found with two aggregates. The remaining positions search a grid,
+    growing ``step``-fold per level; each level joins only the still open positions to
+    the positions in their 27 neighbouring cells and closes those whose best candidate
+    is provably nearest. The first level has cells an eighth of the mean spacing of the
+    positions; positions in a first-level cell holding more than ``crowd`` positions
+    start from cells of about ``finest_km`` instead, so a dense cluster is answered
+    among its close neighbours before any large cell forms. The coarsest level has cells
+    larger than the sphere, so every position is answered.
     """
     ensure_checkpoint_dir(spark)
     pts = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
@@ -186,7 +231,7 @@ def nearest_station_neighbor(
         .groupBy("latitude", "longitude")
         .agg(F.min("station_id").alias("second"))
     )
-    shared = (
+    result = (
         members.where(F.col("k") > 1)
         .join(second, ["latitude", "longitude"])
         .select(
@@ -198,60 +243,41 @@ def nearest_station_neighbor(
         )
     )
 
-    # Lone positions: grid search against all positions (represented by their rep).
     # Every level reads the positions, so they are materialised once.
     cand = _with_xyz(pos.select("rep", "latitude", "longitude", "k")).checkpoint()
     n_positions = max(cand.count(), 1)
-    todo = cand.where(F.col("k") == 1).drop("k")
-    answered: list[DataFrame] = []
-    mean_spacing = math.sqrt(4 * math.pi / n_positions)
-    side = max(chord_from_km(finest_km), mean_spacing / 8)
+    finest = chord_from_km(finest_km)
+    start = max(finest, math.sqrt(4 * math.pi / n_positions) / 8)
+    lone = cand.where(F.col("k") == 1).drop("k")
+
+    crowded_cells = (
+        cand.select(*_cells(start)).groupBy("cx", "cy", "cz").count().where(F.col("count") > crowd)
+    )
+    crowded = lone.select("*", *_cells(start)).join(
+        crowded_cells.select("cx", "cy", "cz"), ["cx", "cy", "cz"], "left_semi"
+    ).drop("cx", "cy", "cz").checkpoint()
+
+    todo = lone.join(crowded.select("rep"), "rep", "left_anti")
+    if not crowded.isEmpty():
+        fine, side = crowded, finest
+        while side < start and not fine.isEmpty():
+            level = _search_level(fine, cand, side)
+            result = result.unionByName(_answers(level))
+            fine = level.where(~F.col("done")).drop("b", "done")
+            side *= step
+        todo = todo.unionByName(fine)
+
+    side = start
     while True:
-        final = side >= 2.0
-        q = todo.select(
-            F.col("rep").alias("q_id"),
-            F.col("latitude").alias("q_lat"),
-            F.col("longitude").alias("q_lon"),
-            *_cells(side),
-        ).select("*", F.inline(_offsets(1))).select(
-            "q_id",
-            "q_lat",
-            "q_lon",
-            (F.col("cx") + F.col("dx")).alias("cx"),
-            (F.col("cy") + F.col("dy")).alias("cy"),
-            (F.col("cz") + F.col("dz")).alias("cz"),
-        )
-        c = cand.select("rep", "latitude", "longitude", *_cells(side))
-        pairs = q.join(c, ["cx", "cy", "cz"]).where(F.col("rep") != F.col("q_id"))
-        d = haversine_km("q_lon", "q_lat", "longitude", "latitude")
-        best = pairs.groupBy("q_id").agg(
-            F.min(F.struct(d.alias("d"), F.col("rep").alias("n"))).alias("b")
-        )
-        # Within this arc every point lies in the searched cells, so the best is exact.
-        safe_km = 2 * EARTH_RADIUS_KM * math.asin(min(side / 2.0, 1.0)) * (1 - 1e-9)
-        done = F.lit(final) | F.coalesce(F.col("b.d") <= safe_km, F.lit(False))
-        # One materialisation per level yields both the answers and what is left.
-        level = (
-            todo.join(best.withColumnRenamed("q_id", "rep"), "rep", "left")
-            .withColumn("done", done)
-            .checkpoint()
-        )
-        answered.append(
-            level.where(F.col("done") & F.col("b").isNotNull()).select(
-                F.col("rep").alias("station_id"),
-                F.col("b.n").alias("neighbor_id"),
-                F.round("b.d", 2).alias("distance_km"),
-            )
-        )
-        if final:
+        level = _search_level(todo, cand, side)
+        result = result.unionByName(_answers(level))
+        if side >= 2.0:
             break
         todo = level.where(~F.col("done")).drop("b", "done")
         if todo.isEmpty():
             break
         side *= step
-    for part in answered:
-        shared = shared.unionByName(part)
-    return shared
+    return result
 
 
 def proximity_groups(

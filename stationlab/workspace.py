@@ -30,7 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder when the context has none."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Connect) session has no local context; its server's settings apply.
+        return
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_dir(spark)}/{_OUTPUT_SUBDIR}/_lineage")
 

@@ -183,3 +183,19 @@ def test_gap_fill_beats_naive_estimates_on_held_out_days(spark, sf001):
     gaps = days.where(F.col("tmin").isNotNull() & F.col("tmax").isNull()).count()
     assert filled.count() == gaps
     assert filled.where(F.col("tmax_est").isNull()).count() == 0
+
+
+def test_nearest_neighbour_in_a_crowded_cluster(spark):
+    # Made-up dense cluster: 300 positions within about 2 km, plus sparse points.
+    pts = [("K%03d" % i, 45.0 + (i % 20) * 0.001, 7.0 + (i // 20) * 0.0013) for i in range(300)]
+    pts += [("S%03d" % i, -30.0 + 4.1 * i, 100.0 - 7.3 * i) for i in range(12)]
+    got = {r.station_id: (r.neighbor_id, r.distance_km)
+           for r in spatial.nearest_station_neighbor(spark, station_df(spark, pts), crowd=16).collect()}
+    want = {}
+    for sid, lat, lon in pts:
+        best = min((hav(lon, lat, lo2, la2), oid) for oid, la2, lo2 in pts if oid != sid)
+        want[sid] = (best[1], round(best[0], 2))
+    assert set(got) == set(want)
+    for sid in want:
+        assert got[sid][0] == want[sid][0], sid
+        assert got[sid][1] == pytest.approx(want[sid][1], abs=0.011)
