@@ -250,3 +250,24 @@ def distinct_station_count(raw: DataFrame, stations: DataFrame) -> DataFrame:
             F.col("in_both").cast("long"),
         )
     )
+
+
+def element_coverage_by_decade(raw: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
+    """Per country, decade and core element: distinct stations with a valid-dated row of
+    the element, and the rows behind them.
+
+    Distinct stations are counted in two phases, per station first, so a station with a
+    large share of the rows is collapsed map-side before the second, small shuffle.
+    """
+    rows = filter_core_elements(raw, elements).select(
+        country_code("station_id").alias("country_code"),
+        (F.floor(obs_year("obs_date") / 10) * 10).cast("int").alias("decade"),
+        "element",
+        "station_id",
+    ).where(F.col("decade").isNotNull())
+    per_station = rows.groupBy("country_code", "decade", "element", "station_id").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    return per_station.groupBy("country_code", "decade", "element").agg(
+        F.count(F.lit(1)).alias("stations"), F.sum("rows").cast("long").alias("rows")
+    )

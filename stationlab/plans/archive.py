@@ -157,6 +157,11 @@ def unpaired_tmin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.unpaired_summary(unpaired_tmin_days(spark, data_dir))
 
 
+def element_coverage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting each core element per country and decade."""
+    return obs.element_coverage_by_decade(tables.observations(spark, data_dir))
+
+
 def stations_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.stations_per_country_year(tables.observations(spark, data_dir))
 
