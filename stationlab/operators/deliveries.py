@@ -122,16 +122,18 @@ class CurrentTable:
         _, _, owner = self._state()
         return self._read(owner, owner.keys())
 
-    def merge(self, delivery: DataFrame, batch_id: str) -> bool:
-        """Merge one batch of raw delivery rows; False when it was already applied."""
+    def merge(self, delivery: DataFrame, batch_id: str, years: list[int] | None = None) -> bool:
+        """Merge one batch of raw delivery rows; False when it was already applied.
+
+        ``years`` may give the observation years the batch touches when the caller knows
+        them; otherwise they are read from the batch (at most one per calendar year)."""
         version, applied, owner = self._state()
         if batch_id in applied:
             return False
         rows = typed_delivery(delivery)
-        # The years a batch touches: at most one per calendar year of the archive.
-        years = sorted(
-            r[0] for r in rows.select(F.year("obs_date")).distinct().collect()
-        )
+        if years is None:
+            years = [r[0] for r in rows.select(F.year("obs_date")).distinct().collect()]
+        years = sorted(years)
         target = version + 1
         if years:
             merged = latest_per_key(self._read(owner, years).unionByName(rows))
@@ -160,8 +162,22 @@ def merge_in_batches(
     the driver to drive the loop; the rows themselves never leave the executors.
     """
     labelled = raw.withColumn("_batch", batch_col.cast("string"))
-    labels = [r[0] for r in labelled.select("_batch").distinct().orderBy("_batch").collect()]
+    # Batch labels with the observation years each touches: one small aggregate (at most
+    # batches x calendar years rows) instead of a scan per batch.
+    touched: dict[str, list[int]] = {}
+    pairs = (
+        labelled.select("_batch", F.year(obs_date("obs_date")).alias("y"))
+        .groupBy("_batch", "y")
+        .count()
+        .collect()
+    )
+    for r in pairs:
+        touched.setdefault(r["_batch"], [])
+        if r["y"] is not None:
+            touched[r["_batch"]].append(r["y"])
     table = CurrentTable(spark, root)
-    for label in labels:
-        table.merge(labelled.where(F.col("_batch") == label).drop("_batch"), str(label))
+    for label in sorted(touched):
+        table.merge(
+            labelled.where(F.col("_batch") == label).drop("_batch"), str(label), touched[label]
+        )
     return table.current()
