@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import chord_from_km, haversine_km, unit_xyz
@@ -72,8 +72,6 @@ def station_pairs(stations: DataFrame, country: str = "NZ", per_task: int = 500)
 
 def rank_pairs(pairs: DataFrame, k: int = 20, farthest: bool = True) -> DataFrame:
     """The ``k`` farthest (or nearest) pairs with a rank, ties by IDs."""
-    from pyspark.sql import Window
-
     d = F.desc("distance_km") if farthest else F.asc("distance_km")
     order = [d, F.asc("orig_id"), F.asc("dest_id")]
     top = pairs.where(F.col("distance_km").isNotNull()).orderBy(*order).limit(k)

@@ -1,0 +1 @@
+"""Structured Streaming jobs over observation files landing in a folder."""
