@@ -10,6 +10,7 @@ from stationlab.operators import profiles, rainfall
 from stationlab.plans.common import countries, export_csv, export_single_csv
 from stationlab.sources import tables
 from stationlab.sources.files import read_geojson_features
+from stationlab.workspace import ensure_checkpoint_dir
 
 
 def rainfall_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +52,13 @@ def rainfall_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rainfall_station_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The point layer, exported as a multi-part CSV (its size is years x stations)."""
+    """The point layer, exported as a multi-part CSV (its size is years x stations).
+
+    The rainfall table is checkpointed first: its size decides how it is joined, and
+    measuring it must not cost a second aggregation of the observations."""
+    ensure_checkpoint_dir(spark)
     points = rainfall.rainfall_station_points(
-        rainfall_table(spark, data_dir), tables.stations(spark, data_dir)
+        rainfall_table(spark, data_dir).checkpoint(), tables.stations(spark, data_dir)
     )
     return export_csv(spark, points, data_dir, "rainfall_station_points")
 

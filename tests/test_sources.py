@@ -108,3 +108,12 @@ def test_positional_csv_keeps_leading_columns(spark, tmp_path):
     assert df.columns == ["country_name", "code2", "iso3"]
     assert {tuple(r) for r in df.collect()} == {("New Zealand", "NZ", "NZL"), ("The Somewhere", None, "SMW")}
     assert df.where(F.col("code2").isNull()).count() == 1
+
+
+def test_quarantine_and_valid_rows_make_up_the_input(spark, odd):
+    quarantined = archive.quarantine_malformed_observations(spark, odd)
+    valid = archive.read_typed_table(spark, archive.job_path(spark, odd, "observations_valid"))
+    total = tables.observations(spark, odd).count()
+    assert quarantined.count() + valid.count() == total
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    assert valid.where(F.col("obs_date").isNull()).count() == 0
