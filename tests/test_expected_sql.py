@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as the SQL does in
+"""Every job that has expected-result SQL beside it returns the same rows as the SQL does in
 DuckDB, over the regular tables and over the tables with nulls, repeats and odd keys."""
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ CASES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if job(p.stem) is not None)
 
 @pytest.mark.parametrize("name", CASES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_expected_sql(spark, request, name, which):
     data_dir = request.getfixturevalue(which)
     sql = (SQL_DIR / f"{name}.sql").read_text()
     assert_same(job(name)(spark, data_dir), data_dir, sql)

@@ -32,6 +32,7 @@ def station_df(spark, points):
 
 
 def crowded_points():
+    # Made-up positions: a crowded strip, the antimeridian, the pole, a missing latitude.
     pts = [("A%03d" % i, -41.0 + 0.001 * (i % 7), 174.0 + 0.03 * i) for i in range(40)]
     pts += [("B001", 10.0, 179.999), ("B002", 10.0, -179.999), ("B003", 10.0, 179.999)]
     pts += [("C001", 89.9, 0.0), ("C002", 89.9, 180.0), ("D001", None, 5.0), ("E001", -60.0, 20.0)]

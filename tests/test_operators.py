@@ -16,7 +16,8 @@ T0 = dt.datetime(2015, 1, 1)
 
 
 def raw_rows(spark, rows):
-    """Observation rows from (station, date text, element, value text, hours after T0)."""
+    """Made-up observation rows from (station, date text, element, value text, hours
+    after T0)."""
     full = [
         (s, d, e, v, None, None, "S", None, f"daily/{(d or '2015')[:4]}.csv.gz",
          T0 + dt.timedelta(hours=h))
@@ -26,6 +27,7 @@ def raw_rows(spark, rows):
 
 
 def test_enrichment_edge_cases(spark):
+    # Made-up stations and inventory rows for the test.
     st = spark.createDataFrame(
         [
             ("CA000000001", 45.0, -75.0, 100.0, "CA", "OTTAWA", "", "", ""),
