@@ -18,8 +18,10 @@ def non_null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per column.
 
-    Quartiles are exact and interpolate linearly at position q * (count - 1), as the
-    pandas ``describe`` of the original analysis does.
+    Quartiles are exact and interpolate linearly at position q * (count - 1) (the
+    convention of pandas ``describe``), so the median of 1, 2, 3, 4 is 2.5. Exact
+    percentiles hold a column's values per group, so this is for bounded tables such as
+    the country-year summaries.
     """
     long = df.select(
         F.explode(
