@@ -278,20 +278,100 @@ def nearest_station_neighbor(
     return result
 
 
+def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+    """``node, label``: the smallest node of each connected component.
+
+    ``edges`` holds both directions. Min-label propagation with pointer jumping, the
+    labels checkpointed each round to cut lineage; it stops when no label changes."""
+    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    for _ in range(max_rounds):
+        seen = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
+            F.min("label").alias("m")
+        )
+        step = labels.join(seen.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", F.least("label", F.coalesce("m", "label")).alias("label")
+        )
+        parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
+        jumped = step.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
+        ).checkpoint()
+        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
+            F.col("label") != F.col("old")
+        )
+        labels = jumped
+        if changed.isEmpty():
+            return labels
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def _offset_classes(side: float, link: float) -> tuple[list, list]:
+    """Cell offsets (one of each opposite pair) whose boxes are surely within ``link`` of
+    each other everywhere (``certain``) or possibly somewhere (``uncertain``), by the
+    least and greatest distance between two axis-aligned cells of side ``side``."""
+    reach = int(math.ceil(link / side)) + 1
+    rng = range(-reach, reach + 1)
+    certain, uncertain = [], []
+    for o in itertools.product(rng, rng, rng):
+        if o <= (0, 0, 0):
+            continue
+        lo = side * math.sqrt(sum(max(0, abs(d) - 1) ** 2 for d in o))
+        hi = side * math.sqrt(sum((abs(d) + 1) ** 2 for d in o))
+        if hi <= link * (1 - 1e-9):
+            certain.append(o)
+        elif lo <= link * (1 + 1e-9):
+            uncertain.append(o)
+    return certain, uncertain
+
+
+def _offset_array(offsets: list) -> Column:
+    return F.array(
+        *[F.struct(F.lit(a).alias("dx"), F.lit(b).alias("dy"), F.lit(c).alias("dz")) for a, b, c in offsets]
+    )
+
+
+def _shifted(cells: DataFrame, offsets: list) -> DataFrame:
+    """``src`` cell with the coordinates of each cell at the given offsets from it."""
+    return cells.select(F.col("node").alias("src"), "cx", "cy", "cz").select(
+        "*", F.inline(_offset_array(offsets))
+    ).select(
+        "src",
+        (F.col("cx") + F.col("dx")).alias("cx"),
+        (F.col("cy") + F.col("dy")).alias("cy"),
+        (F.col("cz") + F.col("dz")).alias("cz"),
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+
 def proximity_groups(
-    spark: SparkSession, stations: DataFrame, link_km: float = 5.0, max_rounds: int = 64
+    spark: SparkSession,
+    stations: DataFrame,
+    link_km: float = 5.0,
+    max_rounds: int = 64,
+    split: int = 2,
 ) -> DataFrame:
     """Connected components of stations linked by distances of at most ``link_km``.
 
-    Cells of side ``chord(link_km) / sqrt(3)`` have diagonals no longer than a link, so
-    all stations of a cell are linked and the cell is a node. Links between cells are
-    checked only between distinct positions of cells at most two cells apart, each
-    unordered cell pair once. Components of the cell graph come from min-label
-    propagation with pointer jumping, checkpointed each round; ``group_id`` is the
-    smallest station ID of a component.
+    Stations sit in grid cells on the unit sphere of side ``chord(link_km) /
+    (sqrt(3) * split)``: a cell's diagonal is shorter than a link, so its stations are
+    linked and the cell is a node. Whether two cells link depends only on their offset
+    for most offsets: boxes whose farthest points are within a link are linked whenever
+    both are occupied (no distances computed), boxes whose nearest points are beyond a
+    link never are. Distances between positions are computed only for the remaining
+    offsets, and only between cells that the sure links have not already connected, so
+    a dense cluster is joined without comparing its stations pairwise. Components come
+    from min-label propagation with pointer jumping; ``group_id`` is the smallest
+    station ID of a component.
     """
     ensure_checkpoint_dir(spark)
-    side = chord_from_km(link_km) / math.sqrt(3.0)
+    link = chord_from_km(link_km)
+    side = link / (math.sqrt(3.0) * split)
+    if 2.0 / side >= (1 << 20):
+        raise ValueError(f"link_km={link_km} is too small for the cell encoding")
+    certain, uncertain = _offset_classes(side, link)
+
     pts = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
         "station_id", "latitude", "longitude"
     )
@@ -300,55 +380,45 @@ def proximity_groups(
         + ((F.col("cy") + F.lit(1 << 20)) * F.lit(1 << 21))
         + (F.col("cz") + F.lit(1 << 20))
     )
-    pos = _with_xyz(pts.select("latitude", "longitude").distinct()).select(
-        "latitude", "longitude", *_cells(side)
-    ).withColumn("node", cell_id)
-
-    a = pos.select(
-        F.col("node").alias("src"),
-        F.col("latitude").alias("a_lat"),
-        F.col("longitude").alias("a_lon"),
-        "cx",
-        "cy",
-        "cz",
-    ).select("*", F.inline(_offsets(2, half=True))).select(
-        "src",
-        "a_lat",
-        "a_lon",
-        (F.col("cx") + F.col("dx")).alias("cx"),
-        (F.col("cy") + F.col("dy")).alias("cy"),
-        (F.col("cz") + F.col("dz")).alias("cz"),
+    pos = (
+        _with_xyz(pts.select("latitude", "longitude").distinct())
+        .select("latitude", "longitude", *_cells(side))
+        .withColumn("node", cell_id)
+        .checkpoint()
     )
-    b = pos.select(F.col("node").alias("dst"), "latitude", "longitude", "cx", "cy", "cz")
-    linked = (
-        a.join(b, ["cx", "cy", "cz"])
-        .where(haversine_km("a_lon", "a_lat", "longitude", "latitude") <= link_km)
+    cells = pos.select("node", "cx", "cy", "cz").distinct().checkpoint()
+
+    # Sure links: occupied cells at a certain offset.
+    sure = _shifted(cells, certain).join(
+        cells.select(F.col("node").alias("dst"), "cx", "cy", "cz"), ["cx", "cy", "cz"]
+    ).select("src", "dst")
+    first = _components(cells.select("node"), _both_ways(sure).checkpoint(), max_rounds)
+
+    # Possible links between cells the sure links left apart: check positions.
+    part = first.select(F.col("node").alias("src"), F.col("label").alias("src_label"))
+    open_pairs = (
+        _shifted(cells, uncertain)
+        .join(cells.select(F.col("node").alias("dst"), "cx", "cy", "cz"), ["cx", "cy", "cz"])
         .select("src", "dst")
+        .join(part, "src")
+        .join(first.select(F.col("node").alias("dst"), F.col("label").alias("dst_label")), "dst")
+        .where(F.col("src_label") != F.col("dst_label"))
+    )
+    a = pos.select(F.col("node").alias("src"), F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
+    b = pos.select(F.col("node").alias("dst"), F.col("latitude").alias("b_lat"), F.col("longitude").alias("b_lon"))
+    found = (
+        open_pairs.join(a, "src")
+        .join(b, "dst")
+        .where(haversine_km("a_lon", "a_lat", "b_lon", "b_lat") <= link_km)
+        .select(F.col("src_label").alias("src"), F.col("dst_label").alias("dst"))
         .distinct()
     )
-    edges = linked.unionByName(linked.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    edges = edges.checkpoint()
-
-    labels = pos.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        seen = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("m")
-        )
-        step = labels.join(seen.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    merged = _components(
+        first.select(F.col("label").alias("node")).distinct(), _both_ways(found).checkpoint(), max_rounds
+    )
+    labels = first.join(
+        merged.select(F.col("node").alias("label"), F.col("label").alias("group")), "label"
+    ).select("node", F.col("group").alias("label"))
 
     node_of = pos.select("latitude", "longitude", "node")
     member = pts.join(node_of, ["latitude", "longitude"]).join(labels, "node")

@@ -200,3 +200,18 @@ def test_nearest_neighbour_in_a_crowded_cluster(spark):
     for sid in want:
         assert got[sid][0] == want[sid][0], sid
         assert got[sid][1] == pytest.approx(want[sid][1], abs=0.011)
+
+
+def test_proximity_groups_in_a_dense_cluster(spark):
+    # Made-up positions: a dense 300-station cluster, a second cluster 4-6 km away and a
+    # loose chain, to exercise sure links, checked links and the gaps between them.
+    pts = [("K%03d" % i, 45.0 + (i % 20) * 0.001, 7.0 + (i // 20) * 0.0013) for i in range(300)]
+    pts += [("L%02d" % i, 45.0 + 0.0005 * i, 7.0 + 0.0195 + 0.046 + 0.0004 * i) for i in range(10)]
+    pts += [("M%02d" % i, -10.0, 20.0 + 0.04 * i) for i in range(6)]
+    want = components(
+        [p[0] for p in pts],
+        [(a[0], b[0]) for i, a in enumerate(pts) for b in pts[i + 1:] if hav(a[2], a[1], b[2], b[1]) <= 5.0],
+    )
+    got = {r.station_id: (r.group_id, r.group_size)
+           for r in spatial.proximity_groups(spark, station_df(spark, pts), 5.0).collect()}
+    assert got == want
