@@ -147,3 +147,29 @@ def inventory_observation_reconciliation(inventory: DataFrame, raw: DataFrame) -
         "station_id", "element", "inv_first", "inv_last", "obs_first", "obs_last",
         status.alias("status"),
     )
+
+
+def delivery_lag_by_file(raw: DataFrame, late_days: int = 7, accuracy: int = 10000) -> DataFrame:
+    """Per delivering file: rows with a valid date, rows landing more than ``late_days``
+    after the end of their day, and the median (approximate) and greatest lag in days.
+
+    The lag is ``loaded_at`` minus midnight UTC after the observation day, from epoch
+    values. The median comes from a quantile sketch (rank error at most rows/accuracy),
+    so a yearly file of any size is summarised in bounded memory.
+    """
+    d = obs_date("obs_date")
+    lag_s = F.unix_seconds("loaded_at") - (F.unix_date(d).cast("long") + 1) * 86400
+    rows = raw.select("source_file", (lag_s / 86400.0).alias("lag_days")).where(d.isNotNull())
+    return rows.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("lag_days") > late_days).alias("late_rows"),
+        F.percentile_approx("lag_days", 0.5, accuracy).alias("median_lag_days"),
+        F.floor(F.max("lag_days")).cast("long").alias("max_lag_days"),
+    ).select(
+        "source_file",
+        F.regexp_extract("source_file", r"([0-9]{4})\.csv\.gz$", 1).try_cast("int").alias("file_year"),
+        "rows",
+        "late_rows",
+        "median_lag_days",
+        "max_lag_days",
+    )

@@ -158,6 +158,11 @@ def unpaired_tmin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.unpaired_summary(unpaired_tmin_days(spark, data_dir))
 
 
+def delivery_lag_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each yearly file's rows landed after their day."""
+    return quality.delivery_lag_by_file(tables.observations(spark, data_dir))
+
+
 def element_coverage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations reporting each core element per country and decade."""
     return obs.element_coverage_by_decade(tables.observations(spark, data_dir))

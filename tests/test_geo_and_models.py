@@ -215,3 +215,32 @@ def test_proximity_groups_in_a_dense_cluster(spark):
     got = {r.station_id: (r.group_id, r.group_size)
            for r in spatial.proximity_groups(spark, station_df(spark, pts), 5.0).collect()}
     assert got == want
+
+
+def test_delivery_lag_counts_exact_and_median_within_bounds(spark, sf001):
+    got = {r.source_file: r for r in archive.delivery_lag_by_source_file(spark, sf001).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    rows = con.sql(
+        f"""SELECT source_file,
+                   (epoch_ms(loaded_at) // 1000 - (CAST(d - DATE '1970-01-01' AS BIGINT) + 1) * 86400) / 86400.0
+            FROM (SELECT source_file, loaded_at,
+                         CASE WHEN regexp_full_match(obs_date, '[0-9]{{8}}') AND obs_date NOT LIKE '0000%'
+                              THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END AS d
+                  FROM read_parquet('{sf001}/observations.parquet'))
+            WHERE d IS NOT NULL"""
+    ).fetchall()
+    by = {}
+    for f, lag in rows:
+        by.setdefault(f, []).append(lag)
+    assert set(got) == set(by)
+    for f, lags in by.items():
+        lags.sort()
+        n = len(lags)
+        r = got[f]
+        assert r.rows == n
+        assert r.late_rows == sum(1 for x in lags if x > 7)
+        assert r.max_lag_days == math.floor(lags[-1])
+        lo = sum(1 for x in lags if x < r.median_lag_days - 1e-9)
+        hi = sum(1 for x in lags if x <= r.median_lag_days + 1e-9)
+        assert lo - 0.01 * n - 1 <= 0.5 * n <= hi + 0.01 * n + 1, f
