@@ -271,3 +271,23 @@ def element_coverage_by_decade(raw: DataFrame, elements: Sequence[str] = CORE_EL
     return per_station.groupBy("country_code", "decade", "element").agg(
         F.count(F.lit(1)).alias("stations"), F.sum("rows").cast("long").alias("rows")
     )
+
+
+def source_flag_mix(raw: DataFrame) -> DataFrame:
+    """Per country and decade of valid-dated rows: rows per source flag (NULL its own
+    group) and the flag's share of the country-decade. The share's denominator is a
+    window over the already aggregated rows, a few per country-decade."""
+    counts = (
+        raw.select(
+            country_code("station_id").alias("country_code"),
+            (F.floor(obs_year("obs_date") / 10) * 10).cast("int").alias("decade"),
+            "s_flag",
+        )
+        .where(F.col("decade").isNotNull())
+        .groupBy("country_code", "decade", "s_flag")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    w = Window.partitionBy("country_code", "decade")
+    return counts.select(
+        "country_code", "decade", "s_flag", "n", (F.col("n") / F.sum("n").over(w)).alias("share")
+    )

@@ -168,6 +168,11 @@ def element_coverage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.element_coverage_by_decade(tables.observations(spark, data_dir))
 
 
+def source_flag_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources fed each country's rows, decade by decade."""
+    return obs.source_flag_mix(tables.observations(spark, data_dir))
+
+
 def stations_per_country_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.stations_per_country_year(tables.observations(spark, data_dir))
 
