@@ -2,7 +2,8 @@
 
 Under ``spark-submit`` the session comes from the submit configuration; run directly,
 a local session is created. ``--out`` writes the job's result as Parquet (replacing the
-path), otherwise the first ``--rows`` rows are shown. ``--list`` prints the job names.
+path), otherwise the first ``--rows`` rows are shown. ``--shared`` names the folder for
+exports and checkpoints when the configuration has none. ``--list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--out")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument(
+        "--shared", help="folder for exports and checkpoints (spark.checkpoint.dir) if unset"
+    )
     args = parser.parse_args(argv)
     registry = jobs()
     if args.list or not args.job:
@@ -45,7 +49,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job {args.job!r} or missing data_dir; see --list")
-    spark = SparkSession.builder.appName(f"stationlab-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"stationlab-{args.job}")
+    if args.shared:
+        builder = builder.config("spark.checkpoint.dir", args.shared)
+    spark = builder.getOrCreate()
     df = registry[args.job](spark, args.data_dir)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
