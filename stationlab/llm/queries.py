@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import exact, simhash
-from stationlab.llm.staging import load
+from stationlab.llm import bpe, exact, mixing, quartiles, secrets, simhash, token_files
+from stationlab.llm.staging import load, new_folder
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +27,69 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
 def repeated_passages(spark, data_dir): pass
-def source_mix(spark, data_dir): pass
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words taken from every document when sources weigh 5, 2 and 1 in turn and share one
+    and a half times all words, none giving more than twice its own."""
+    found = mixing.mix_shares(load(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def page_texts(spark, data_dir): pass
 def quality_scores(spark, data_dir): pass
-def bpe_round_trip(spark, data_dir): pass
-def secret_spans(spark, data_dir): pass
-def token_file_index(spark, data_dir): pass
-def quartile_digests(spark, data_dir): pass
+def _token_digests(codec: bpe.BytePairCodec, ids: np.ndarray) -> tuple:
+    return (
+        len(ids),
+        hashlib.sha256(",".join(map(str, ids.tolist())).encode()).hexdigest(),
+        hashlib.sha256(codec.decode(ids).encode()).hexdigest(),
+    )
+
+
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document to byte-level BPE ids and decode those again; digests of both."""
+    tokenizer = token_files.read_tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    return bpe.with_tokens(
+        load(spark, data_dir, "documents"),
+        tokenizer,
+        "n_tokens long, ids_sha256 string, decoded_sha256 string",
+        _token_digests,
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: counts per fixed pattern, and all spans as text."""
+    kinds = F.array(*map(F.lit, secrets.KINDS))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(
+            F.transform(
+                spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])
+            ),
+            ",",
+        )
+
+    def count(kind: str) -> Column:
+        is_kind = F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind)))
+        return is_kind.cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    return secrets.secret_spans(load(spark, data_dir, "documents")).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"),
+    )
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write every document's token ids to binary files and list them from those files."""
+    folder = new_folder(spark, "tokens")
+    tokenizer = token_files.read_tokenizer(tokenizer_dir, "word_bpe_49k.json")
+    token_files.write_token_files(load(spark, data_dir, "documents"), folder, tokenizer, end_id=2)
+    return token_files.read_token_files(spark, folder)
+
+
+def quartile_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how it holds up when a quarter is replaced."""
+    return quartiles.with_next_document(load(spark, data_dir, "documents"))

@@ -25,3 +25,10 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def in_id_order(docs: DataFrame, rows_per_task: int) -> DataFrame:
+    """``docs`` dealt to tasks by ranges of doc_id, each range sorted, nulls first; rows
+    that share a doc_id are ordered by their text."""
+    tasks = max(1, -(-docs.count() // rows_per_task))
+    return docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
