@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import bpe, exact, mixing, quartiles, secrets, simhash, token_files
+from stationlab.llm import bpe, exact, main_text, mixing, quality, quartiles, secrets, simhash, token_files
 from stationlab.llm.staging import load, new_folder
 
 
@@ -34,8 +34,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def page_texts(spark, data_dir): pass
-def quality_scores(spark, data_dir): pass
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load(spark, data_dir, "pages").select("page_id", "url", "html")
+    return main_text.main_texts(pages).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a network trained on the labels outside the held-out
+    fold; scores of that fold tell how well it does on unseen texts."""
+    docs = load(spark, data_dir, "documents")
+    network = quality.train(docs, load(spark, data_dir, "labels"))
+    return quality.scores(docs.select("doc_id", "text"), network).select(
+        "doc_id",
+        quality.held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def _token_digests(codec: bpe.BytePairCodec, ids: np.ndarray) -> tuple:
     return (
         len(ids),
