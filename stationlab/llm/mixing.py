@@ -155,23 +155,24 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     is served. One that is cut short keeps its first words, joined by single spaces. Texts
     without words have nothing to give and stay out. Rows that share a doc_id are taken for
     one document; those without one are identified by their text."""
-    key = [F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))]
-    keyed = docs.withColumn("_key", *key)
+    identity = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
+    keyed = docs.select(F.coalesce(identity, F.lit("")).alias("key"), F.struct("*").alias("doc"))
     rows = staged(
         keyed.select(
-            "_key", F.col("doc_id").cast("long"), F.col("source").cast("string"),
-            word_count(F.col("text")).alias("size"),
+            "key",
+            F.col("doc.doc_id").cast("long"),
+            F.col("doc.source").cast("string"),
+            word_count(F.col("doc.text")).alias("size"),
         )
-        .dropDuplicates(["_key"])
+        .dropDuplicates(["key"])
         .withColumn("row", F.monotonically_increasing_id()),
         "sizes",
     )
-    _, stream = mixed_stream(rows.drop("_key"), **options)
-    served = rows.select("row", "_key").join(stream.select("row", "size", "words"), "row")
-    first_words = F.array_join(
-        F.slice(F.split(F.regexp_replace("text", f"^{BREAK}", ""), BREAK), 1, F.col("words").cast("int")),
-        " ",
-    )
-    whole = keyed.dropDuplicates(["_key"]).join(served, "_key")
-    text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("text"))
-    return whole.withColumn("text", text).select(docs.columns)
+    _, stream = mixed_stream(rows.drop("key"), **options)
+    served = rows.select("row", "key").join(stream.select("row", "size", "words"), "row")
+    text = F.col("doc.text")
+    all_words = F.split(F.regexp_replace(text, f"^{BREAK}", ""), BREAK)
+    first_words = F.array_join(F.slice(all_words, 1, F.col("words").cast("int")), " ")
+    given = F.when(F.col("words") < F.col("size"), first_words).otherwise(text)
+    whole = keyed.dropDuplicates(["key"]).join(served, "key")
+    return whole.select(F.col("doc").withField("text", given).alias("doc")).select("doc.*")

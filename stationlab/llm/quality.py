@@ -204,17 +204,23 @@ def train(
     return network
 
 
-def scores(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is good, from all of its bytes.
-    Null counts as empty; a column of that name is replaced."""
+def scores(docs: DataFrame, network: ByteNetwork, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``: the probability that a text is good, from all of its
+    bytes. Null counts as empty; a column that has the name already is replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
-    plain = docs.drop("score")
+    plain = docs.drop(name)
     at = plain.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t.as_py() or "").encode() for t in batch.column(at)]
             found = pa.array(shared.value.score(texts), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, name])
 
-    return plain.mapInArrow(run, StructType([*plain.schema, StructField("score", DoubleType())]))
+    return plain.mapInArrow(run, StructType([*plain.schema, StructField(name, DoubleType())]))
+
+
+def drop_poor(docs: DataFrame, network: ByteNetwork, least: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores under ``least``."""
+    unused = "score" + "_" * max(map(len, docs.columns))
+    return scores(docs, network, unused).where(F.col(unused) >= least).select(docs.columns)

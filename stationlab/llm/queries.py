@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import bpe, exact, main_text, mixing, quality, quartiles, secrets, simhash, token_files
+from stationlab.llm import bpe, exact, main_text, mixing, passages, quality, quartiles, secrets, simhash, token_files
 from stationlab.llm.staging import load, new_folder
 
 
@@ -26,7 +26,13 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
-def repeated_passages(spark, data_dir): pass
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from every document because 50 in a row stand in an earlier one."""
+    found = passages.without_repeats(load(spark, data_dir, "documents"), window=50)
+    kept_sha256 = F.coalesce(F.sha2("kept", 256), F.col("words_sha256"))
+    return found.select("doc_id", "n_words", "n_removed", kept_sha256.alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document when sources weigh 5, 2 and 1 in turn and share one
     and a half times all words, none giving more than twice its own."""
