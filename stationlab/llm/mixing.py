@@ -160,8 +160,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     rows = staged(
         keyed.select(
             "key",
-            F.col("doc.doc_id").cast("long"),
-            F.col("doc.source").cast("string"),
+            F.col("doc.doc_id").cast("long").alias("doc_id"),
+            F.col("doc.source").cast("string").alias("source"),
             word_count(F.col("doc.text")).alias("size"),
         )
         .dropDuplicates(["key"])
