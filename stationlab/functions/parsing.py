@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DATE_TEXT = r"^[0-9]{8}$"
-_INT_TEXT = r"^-?[0-9]+$"
+_DATE_TEXT = r"^[0-9]{8}\z"
+_INT_TEXT = r"^-?[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.functions import unit_xyz
+from stationlab.workspace import ensure_checkpoint_dir
 
 
 def station_points(stations: DataFrame) -> DataFrame:
@@ -36,17 +37,17 @@ def _nearest(centres: list[tuple[float, float, float]]) -> Column:
     return (F.array_position(d, F.array_min(d)) - 1).cast("int")
 
 
-def kmeans_regions(
-    stations: DataFrame, k: int = 20, seed: int = 7, max_rounds: int = 100
-) -> DataFrame:
+def kmeans_regions(stations: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """``station_id, region, centre_x, centre_y, centre_z`` for stations with a position."""
-    pts = station_points(stations)
+    ensure_checkpoint_dir(stations.sparkSession)
+    pts = station_points(stations).checkpoint()
     features = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
     centres = [tuple(float(v) for v in c) for c in model.clusterCenters()]
 
+    # Every round lowers the total squared distance, so the assignment settles.
     signature = None
-    for _ in range(max_rounds):
+    while True:
         assigned = pts.withColumn("region", _nearest(centres))
         stats = assigned.groupBy("region").agg(
             F.avg("x").alias("x"),
@@ -63,8 +64,6 @@ def kmeans_regions(
             break
         signature = new_signature
         centres = new_centres
-    else:
-        raise RuntimeError(f"k-means assignment did not settle in {max_rounds} rounds")
 
     # ``assigned`` came from ``centres``; ``centres_out`` are its members' means and the
     # assignment they induce is the same one (the signature repeated).

@@ -17,6 +17,7 @@ loses nothing and applies nothing twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 from stationlab.functions import int_value, obs_date
 
 KEY = ("station_id", "obs_date", "element")
+BATCH_SEPARATOR = ","  # one commit may name several batches
 
 CURRENT = T.StructType(
     [
@@ -92,9 +94,12 @@ class CurrentTable:
         return f"{self.root}/version={version:08d}/year={year}"
 
     def commits(self) -> DataFrame:
+        """The commit log; only a log that was never written counts as empty."""
         try:
             return self.spark.read.schema(_LOG).json(self._log_path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], _LOG)
 
     def _state(self) -> tuple[int, set[str], dict[int, int]]:
@@ -106,12 +111,16 @@ class CurrentTable:
             version, applied, owner = 0, set(), {}
             for r in sorted(self.commits().collect(), key=lambda r: r.version):
                 version = max(version, r.version)
-                applied.add(r.batch_id)
+                applied.update(r.batch_id.split(BATCH_SEPARATOR))
                 for y in r.years or []:
                     owner[y] = r.version
             self._known = (version, applied, owner)
         return self._known
 
+    def applied(self) -> set[str]:
+        """The batches merged so far."""
+        return self._state()[1]
+
     def _read(self, owner: dict[int, int], years) -> DataFrame:
         paths = [self._year_path(owner[y], y) for y in sorted(years) if y in owner]
         if not paths:
@@ -148,36 +157,45 @@ class CurrentTable:
             [(target, batch_id, years)], "version long, batch_id string, years array<int>"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").json(self._log_path)
-        self._known = (target, applied | {batch_id}, {**owner, **{y: target for y in years}})
+        self._known = (target, applied | set(batch_id.split(BATCH_SEPARATOR)), {**owner, **{y: target for y in years}})
         return True
 
 
-def merge_in_batches(
-    spark: SparkSession, raw: DataFrame, root: str, batch_col: F.Column
-) -> DataFrame:
-    """Apply ``raw`` as a sequence of deliveries, one per distinct value of
-    ``batch_col`` in ascending order, and return the current table.
+def merge_pending(spark: SparkSession, raw: DataFrame, root: str, batch_col: F.Column) -> DataFrame:
+    """Merge what the table at ``root`` has not seen of ``raw``, and return the table.
 
-    The distinct batch values are a handful of labels (such as arrival years) read on
-    the driver to drive the loop; the rows themselves never leave the executors.
+    Rows are batched by ``batch_col`` (such as the landing year), and a batch is known by its
+    label, row count and latest ``loaded_at``. One that has gained rows since it was merged is
+    pending again; merging its earlier rows a second time changes nothing. All pending batches
+    are merged in one pass, reading only their range of ``loaded_at``. The labels are a
+    handful and steer the merge from the driver; the rows never leave the executors.
     """
-    labelled = raw.withColumn("_batch", batch_col.cast("string"))
-    # Batch labels with the observation years each touches: one small aggregate (at most
-    # batches x calendar years rows) instead of a scan per batch.
-    touched: dict[str, list[int]] = {}
-    pairs = (
-        labelled.select("_batch", F.year(obs_date("obs_date")).alias("y"))
-        .groupBy("_batch", "y")
-        .count()
+    label = F.coalesce(batch_col.cast("string"), F.lit("none"))
+    micros = F.unix_micros("loaded_at")
+    batches = (
+        raw.groupBy(label.alias("label"), F.year(obs_date("obs_date")).alias("year"))
+        .agg(F.count("*").alias("n"), F.min(micros).alias("first"), F.max(micros).alias("last"))
+        .groupBy("label")
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.collect_set("year").alias("years"),
+        )
         .collect()
     )
-    for r in pairs:
-        touched.setdefault(r["_batch"], [])
-        if r["y"] is not None:
-            touched[r["_batch"]].append(r["y"])
     table = CurrentTable(spark, root)
-    for label in sorted(touched):
-        table.merge(
-            labelled.where(F.col("_batch") == label).drop("_batch"), str(label), touched[label]
-        )
+    applied = table.applied()
+    pending = {name: b for b in batches if (name := f"{b.label}:{b.n}:{b.last}") not in applied}
+    if pending:
+        rows = raw.where(label.isin([b.label for b in pending.values()]))
+        if all(b.first is not None for b in pending.values()):
+            rows = rows.where(
+                F.col("loaded_at").between(
+                    F.timestamp_micros(F.lit(min(b.first for b in pending.values()))),
+                    F.timestamp_micros(F.lit(max(b.last for b in pending.values()))),
+                )
+            )
+        years = sorted({y for b in pending.values() for y in b.years})
+        table.merge(rows, BATCH_SEPARATOR.join(sorted(pending)), years)
     return table.current()

@@ -18,6 +18,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.operators.joins import fits_broadcast
+from stationlab.operators.quality import PLAUSIBLE_BOUNDS
 from stationlab.operators.joins import attach_dimension
 from stationlab.operators.timeseries import daily_values_by_year
 
@@ -86,6 +88,8 @@ def with_range_features(days: DataFrame, ranges: tuple[DataFrame, DataFrame, flo
     """Adds the station's and station-month's mean range, falling back to the overall
     mean where a station has no training day."""
     per_station, per_month, overall = ranges
+    if fits_broadcast(per_month):  # then days of a busy station stay where they are
+        per_station, per_month = F.broadcast(per_station), F.broadcast(per_month)
     return (
         days.join(per_station, "station_id", "left")
         .join(per_month, ["station_id", "month"], "left")
@@ -109,13 +113,16 @@ def _assemble(df: DataFrame) -> DataFrame:
 
 
 def fit_gap_fill_model(days: DataFrame, holdout_pct: int = 20) -> GapFillModel:
-    """Fit on complete station-days and score the held-out ones.
+    """Fit on complete station-days with plausible values and score the held-out ones.
 
     ``days`` should be materialised (see ``station_days``): training, scoring and
     filling all read it. The held-out errors of the model and of the plain baseline
     TMIN + station-month mean range come from one aggregate.
     """
-    complete = days.where(F.col("tmax").isNotNull() & F.col("tmin").isNotNull())
+    complete = days.where(
+        F.col("tmax").between(*PLAUSIBLE_BOUNDS["TMAX"])
+        & F.col("tmin").between(*PLAUSIBLE_BOUNDS["TMIN"])
+    )
     train, held = split_holdout(complete, holdout_pct)
     ranges = range_features(train)
     lr = LinearRegression(featuresCol="features", labelCol="tmax", regParam=0.0, solver="normal")

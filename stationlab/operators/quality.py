@@ -158,7 +158,7 @@ def delivery_lag_by_file(raw: DataFrame, late_days: int = 7, accuracy: int = 100
     so a yearly file of any size is summarised in bounded memory.
     """
     d = obs_date("obs_date")
-    lag_s = F.unix_seconds("loaded_at") - (F.unix_date(d).cast("long") + 1) * 86400
+    lag_s = F.unix_micros("loaded_at") / 1e6 - (F.unix_date(d).cast("long") + 1) * 86400
     rows = raw.select("source_file", (lag_s / 86400.0).alias("lag_days")).where(d.isNotNull())
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),

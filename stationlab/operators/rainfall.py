@@ -66,7 +66,9 @@ def rainfall_station_points(rainfall: DataFrame, stations: DataFrame) -> DataFra
     """
     points = with_country_code(stations).select("country_code", "longitude", "latitude")
     if fits_broadcast(rainfall):
-        joined = points.join(F.broadcast(rainfall), "country_code", "right")
+        placed = points.join(F.broadcast(rainfall), "country_code")
+        unplaced = rainfall.join(points.select("country_code").distinct(), "country_code", "left_anti")
+        joined = placed.unionByName(unplaced, allowMissingColumns=True)
     else:
         joined = rainfall.join(points, "country_code", "left")
     return joined.select(*RAINFALL_COLUMNS, "longitude", "latitude")

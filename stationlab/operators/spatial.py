@@ -278,13 +278,13 @@ def nearest_station_neighbor(
     return result
 
 
-def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
+def _components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, label``: the smallest node of each connected component.
 
     ``edges`` holds both directions. Min-label propagation with pointer jumping, the
     labels checkpointed each round to cut lineage; it stops when no label changes."""
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         seen = edges.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("m")
         )
@@ -301,7 +301,6 @@ def _components(nodes: DataFrame, edges: DataFrame, max_rounds: int) -> DataFram
         labels = jumped
         if changed.isEmpty():
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def _offset_classes(side: float, link: float) -> tuple[list, list]:
@@ -349,7 +348,6 @@ def proximity_groups(
     spark: SparkSession,
     stations: DataFrame,
     link_km: float = 5.0,
-    max_rounds: int = 64,
     split: int = 2,
 ) -> DataFrame:
     """Connected components of stations linked by distances of at most ``link_km``.
@@ -392,7 +390,7 @@ def proximity_groups(
     sure = _shifted(cells, certain).join(
         cells.select(F.col("node").alias("dst"), "cx", "cy", "cz"), ["cx", "cy", "cz"]
     ).select("src", "dst")
-    first = _components(cells.select("node"), _both_ways(sure).checkpoint(), max_rounds)
+    first = _components(cells.select("node"), _both_ways(sure).checkpoint())
 
     # Possible links between cells the sure links left apart: check positions.
     part = first.select(F.col("node").alias("src"), F.col("label").alias("src_label"))
@@ -414,7 +412,7 @@ def proximity_groups(
         .distinct()
     )
     merged = _components(
-        first.select(F.col("label").alias("node")).distinct(), _both_ways(found).checkpoint(), max_rounds
+        first.select(F.col("label").alias("node")).distinct(), _both_ways(found).checkpoint()
     )
     labels = first.join(
         merged.select(F.col("node").alias("label"), F.col("label").alias("group")), "label"

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators.deliveries import merge_in_batches
+from stationlab.operators.deliveries import merge_pending
 from stationlab.plans.common import job_path
 from stationlab.sources import tables
 
 
 def merge_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the observation rows as deliveries, one batch per landing year in order,
-    to a current table with one row per station, day and element (latest wins).
+    """Apply the observation rows as deliveries, batched by landing year, to a current table
+    with one row per station, day and element (latest wins).
 
-    The table lives under the shared folder, one per source folder; rerunning skips
-    batches already committed, so a rerun or a restart changes nothing."""
+    The table lives under the shared folder, one per source folder. A rerun merges the
+    landing years that have gained rows and leaves the rest alone."""
     root = job_path(spark, data_dir, "current_observations")
     raw = tables.observations(spark, data_dir)
-    return merge_in_batches(spark, raw, root, F.year("loaded_at"))
+    return merge_pending(spark, raw, root, F.year("loaded_at"))

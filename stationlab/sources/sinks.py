@@ -1,7 +1,8 @@
 """CSV exports and reading them back.
 
 Exports keep blank text and NULL apart: NULL is written as ``\\N`` and ``''`` as a
-quoted empty field, so a dimension with blank flags survives a round trip.
+quoted empty field, so a dimension with blank flags survives a round trip, as does text
+with padding or line breaks.
 Timestamps are written with microseconds and an offset so they read back exactly.
 """
 
@@ -21,6 +22,9 @@ _CSV_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
 
 
@@ -74,6 +78,7 @@ def read_csv(
         .options(**_CSV_OPTIONS)
         .option("header", header)
         .option("mode", "FAILFAST")
+        .option("multiLine", True)  # quoted text may hold line breaks
         .csv(path)
     )
 
