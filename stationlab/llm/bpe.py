@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -138,6 +139,12 @@ class BytePairCodec:
 BATCH_CHARS = 4_000_000
 
 
+@lru_cache(maxsize=1)
+def _codec(tokenizer: str) -> BytePairCodec:
+    """One codec for all tasks of a worker process, with what it remembers."""
+    return BytePairCodec(tokenizer)
+
+
 def with_tokens(
     docs: DataFrame, tokenizer: str, columns: str, answer: Callable[[BytePairCodec, np.ndarray], tuple]
 ) -> DataFrame:
@@ -147,7 +154,7 @@ def with_tokens(
     target = docs.select("doc_id").schema.simpleString()[len("struct<doc_id:") : -1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(shared.value)
+        codec = _codec(shared.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
             ends = np.cumsum([len(t) for t in texts]) // BATCH_CHARS

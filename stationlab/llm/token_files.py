@@ -20,6 +20,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from tokenizers import Tokenizer
 from stationlab.llm.staging import in_id_order
 
 ROWS_PER_PART = 5_000
-REMEMBERED = 400_000  # pieces of text whose ids a task keeps
+REMEMBERED = 1_000_000  # pieces of text whose ids a worker keeps
 NO_ID = -(1 << 63)  # written for a document without doc_id
 PART = "part string, part_no long, documents long, ids long"
 
@@ -69,6 +70,12 @@ class PieceEncoder:
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str, width: str) -> PieceEncoder:
+    """One encoder for all tasks of a worker process, with what it remembers."""
+    return PieceEncoder(tokenizer, width)
+
+
 def _save(path: str, blocks: list[bytes]) -> None:
     """Write a file whole or not at all: a lost or repeated task leaves no half file."""
     store, place = pafs.FileSystem.from_uri(path)
@@ -108,7 +115,7 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = PieceEncoder(shared.value, width)
+        encoder = _encoder(shared.value, width)
         blocks, sizes, doc_ids = [], [0], []
         for batch in batches:
             doc_ids += batch.column(0).to_pylist()
