@@ -1,7 +1,7 @@
 """Distances between stations: pairs within a country, radius search, nearest
 neighbours and proximity groups.
 
-No job here forms all pairs of stations. Searches use a grid over unit vectors on
+Only the pair table of one country forms all pairs. Searches use a grid over unit vectors on
 the sphere: two points whose chord distance is at most a cell side lie in the same or
 adjacent cells, so candidates come from an equi-join on cell keys, and a query is
 only answered at a grid level where that bound proves the answer exact. Stations
