@@ -62,7 +62,7 @@ class PieceEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for text in texts:
-            pieces = text.split(" ")
+            pieces = text.replace("\n", " ").split(" ")
             new = list({p for p in pieces if p not in self.known})
             if new:
                 found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
