@@ -44,10 +44,10 @@ def ranked_value(rank: Column) -> Column:
 
 
 def daily_values_by_year(
-    raw: DataFrame, elements: Sequence[str], lookback_days: int = 0
+    raw: DataFrame, elements: Sequence[str] | None, lookback_days: int = 0
 ) -> DataFrame:
-    """Current daily values clustered by ``(station_id, block)``, where ``block`` is the
-    year of the date.
+    """Current daily values of the given elements (None: all) clustered by
+    ``(station_id, block)``, where ``block`` is the year of the date.
 
     With ``lookback_days`` > 0, deliveries of the last ``lookback_days`` days of a year
     are also copied into the next year's block, flagged ``is_context``, so a trailing
@@ -55,9 +55,9 @@ def daily_values_by_year(
     and every delivery of a key goes to the same blocks, so both copies of a key pick
     the same winner.
     """
+    chosen = raw if elements is None else raw.where(F.col("element").isin(list(elements)))
     rows = (
-        raw.where(F.col("element").isin(list(elements)))
-        .select(
+        chosen.select(
             "station_id",
             obs_date("obs_date").alias("obs_date"),
             "element",
