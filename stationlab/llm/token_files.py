@@ -34,6 +34,7 @@ from stationlab.llm.staging import in_id_order
 
 ROWS_PER_PART = 5_000
 REMEMBERED = 1_000_000  # pieces of text whose ids a worker keeps
+MARK = "\x01"  # parts pieces of text; texts that hold it are encoded without
 NO_ID = -(1 << 63)  # written for a document without doc_id
 PART = "part string, part_no long, documents long, ids long"
 
@@ -49,24 +50,39 @@ class PieceEncoder:
     """Encodes texts with a tokenizer that drops white space, piece by piece.
 
     No token crosses white space, so a text's ids are those of its pieces in turn. Pieces
-    repeat a great deal; the tokenizer sees each one once while it is remembered."""
+    repeat a great deal; the tokenizer sees each one once while it is remembered. The new
+    pieces of a text are encoded in one call, with ``MARK`` between them to part their ids."""
 
     def __init__(self, tokenizer: str, width: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.width = width
+        self.width = np.dtype(width)
         self.known: dict[str, bytes] = {}
+        self.mark = self._ids(MARK)
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, self.width)
+
+    def _learn(self, pieces: list[str], marked: bool) -> None:
+        if marked or len(self.mark) != 1:
+            self.known.update((p, self._ids(p).tobytes()) for p in pieces)
+            return
+        ids = self._ids(f" {MARK} ".join(pieces))
+        marks = np.flatnonzero(ids == self.mark) * self.width.itemsize
+        begins, ends = [0, *(marks + self.width.itemsize).tolist()], [*marks.tolist(), ids.nbytes]
+        together = ids.tobytes()
+        self.known.update((p, together[a:b]) for p, a, b in zip(pieces, begins, ends, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         for text in texts:
             pieces = text.replace("\n", " ").split(" ")
-            new = list({p for p in pieces if p not in self.known})
+            new = list(set(pieces).difference(self.known))
             if new:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.known.update((p, np.array(e.ids, self.width).tobytes()) for p, e in zip(new, found))
+                self._learn(new, MARK in text)
             yield b"".join(map(self.known.__getitem__, pieces))
 
 
