@@ -196,9 +196,12 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     )
 
     windows = staged(_located_windows(suspects, window), "windows")
+    # Written first, so that the join reads both sides straight from their shuffles and Spark
+    # can split a window that stands in very many documents.
     sources = windows.groupBy("a", "b").agg(F.min("place").alias("source"), F.max("place").alias("m"))
+    sources = staged(sources.where("source < m").drop("m"), "sources")
     repeated = (
-        windows.join(sources.where("source < m").drop("m"), ["a", "b"])
+        windows.join(sources, ["a", "b"])
         .where("source < place")
         .groupBy("place", "key")
         .agg(F.collect_list("start").alias("starts"))
