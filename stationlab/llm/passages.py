@@ -189,15 +189,16 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     firsts = surveyed.where(F.col("n_words") >= window).groupBy("words_sha256").agg(F.min("place").alias("first"))
     compared = surveyed.join(firsts, "words_sha256").where("place = first")
     phrases = compared.select("place", "key", F.inline(F.arrays_zip("at", F.col("phrases").alias("phrase"))))
+    # Tables that say what recurs are written first: the joins with them then read both sides
+    # straight from their shuffles, and Spark can split what stands in very many documents.
     recurring = phrases.groupBy("phrase").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b")
+    recurring = staged(recurring.select("phrase"), "recurring")
     hits = phrases.join(recurring, "phrase").groupBy("place", "key").agg(F.collect_set("at").alias("at"))
     suspects = staged(
         rows.select("place", "key", "text").join(hits, ["place", "key"]).dropDuplicates(["place", "key"]), "suspects"
     )
 
     windows = staged(_located_windows(suspects, window), "windows")
-    # Written first, so that the join reads both sides straight from their shuffles and Spark
-    # can split a window that stands in very many documents.
     sources = windows.groupBy("a", "b").agg(F.min("place").alias("source"), F.max("place").alias("m"))
     sources = staged(sources.where("source < m").drop("m"), "sources")
     repeated = (
