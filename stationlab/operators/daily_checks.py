@@ -179,3 +179,46 @@ def climate_indices(accepted: DataFrame) -> DataFrame:
         F.when(F.count(of("PRCP")) > 0, F.coalesce(F.sum(of("PRCP", value >= 10)), F.lit(0))).alias("prcp_total"),
         F.max(of("PRCP")).alias("prcp_max"),
     )
+
+
+def cell_anomalies(
+    accepted: DataFrame, stations: DataFrame, base_from: int = 1961, base_to: int = 1990, degrees: int = 5
+) -> DataFrame:
+    """Monthly TMAX and TMIN anomalies per grid cell: the mean over its stations of their
+    departure from their own mean for that calendar month in the base period.
+
+    Stations without coordinates, and months without a value in the base period, are left
+    out. ``south`` and ``west`` are the cell's edges. A station's readings are first folded to
+    months, so what is joined and ranked holds twelve rows a year."""
+    monthly = (
+        accepted.where(F.col("element").isin("TMAX", "TMIN"))
+        .groupBy("station_id", "element", "year", F.month("obs_date").alias("month"))
+        .agg(F.avg("value").alias("mean"))
+    )
+    same_month = Window.partitionBy("station_id", "element", "month")
+    normal = F.avg(F.when(F.col("year").between(base_from, base_to), F.col("mean"))).over(same_month)
+    anomalies = monthly.withColumn("anomaly", F.col("mean") - normal).where(F.col("anomaly").isNotNull())
+
+    def edge(coordinate: str):
+        return (F.floor(F.col(coordinate) / degrees) * degrees).cast("int")
+
+    cells = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select(
+        "station_id",
+        F.least(edge("latitude"), F.lit(90 - degrees)).alias("south"),
+        F.when(F.col("longitude") >= 180, -180).otherwise(edge("longitude")).alias("west"),
+    )
+    placed = attach_dimension(anomalies, cells, "station_id").where(F.col("south").isNotNull())
+    return placed.groupBy("element", "year", "month", "south", "west").agg(
+        F.count("*").alias("stations"), F.avg("anomaly").alias("anomaly")
+    )
+
+
+def global_anomaly(cells: DataFrame, degrees: int = 5) -> DataFrame:
+    """Worldwide anomaly per element, year and month: the mean over grid cells, each weighted
+    by the cosine of its central latitude, as cells shrink towards the poles."""
+    weight = F.cos(F.radians(F.col("south") + F.lit(degrees / 2)))
+    return cells.groupBy("element", "year", "month").agg(
+        F.sum("stations").alias("stations"),
+        F.count("*").alias("cells"),
+        F.round(F.sum(F.col("anomaly") * weight) / F.sum(weight), 6).alias("anomaly"),
+    )

@@ -51,15 +51,20 @@ def exact_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def conflicting_keys(raw: DataFrame) -> DataFrame:
-    """Station-day-element keys whose rows carry at least two distinct values."""
+    """Station-day-element keys whose rows carry at least two distinct values.
+
+    Rows are dealt by key once; counting the distinct values of a key then needs no second
+    shuffle."""
     rows = raw.select(
         "station_id",
         obs_date("obs_date").alias("obs_date"),
         "element",
         int_value("value").alias("value"),
     ).where(F.col("obs_date").isNotNull())
+    key = ["station_id", "obs_date", "element"]
     return (
-        rows.groupBy("station_id", "obs_date", "element")
+        rows.repartition(*key)
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("value").alias("n_values"),
@@ -96,15 +101,20 @@ def implausible_values(raw: DataFrame, bounds: dict[str, tuple[int, int]] | None
 
 
 def station_year_element_completeness(raw: DataFrame) -> DataFrame:
-    """Share of a year's days on which a station reported an element (any row counts)."""
-    days = (
-        raw.select("station_id", obs_date("obs_date").alias("d"), "element")
-        .where(F.col("d").isNotNull())
-        .distinct()
-        .select("station_id", F.year("d").alias("year"), "element")
-    )
+    """Share of a year's days on which a station reported an element (any row counts).
+
+    The days of a year are bits of six 64-bit words. Repeated days set the same bit, so
+    partial words combine before the shuffle and only they are moved, not station-days."""
+    d = obs_date("obs_date")
+    days = raw.select(
+        "station_id", F.year(d).alias("year"), "element", F.dayofyear(d).alias("day")
+    ).where(F.col("day").isNotNull())
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("day") % 64)
+    word = F.floor(F.col("day") / 64)
+    words = [F.bit_or(F.when(word == i, bit)) for i in range(6)]
+    reported = sum((F.coalesce(F.bit_count(w), F.lit(0)) for w in words), F.lit(0))
     counted = days.groupBy("station_id", "year", "element").agg(
-        F.count(F.lit(1)).alias("days_reported")
+        reported.cast("long").alias("days_reported")
     )
     leap = ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0)
     days_in_year = F.when(leap, 366).otherwise(365).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import country_code, int_value, obs_date
@@ -91,21 +91,19 @@ def country_annual_anomaly(
     elements: Sequence[str] = TEMPERATURE_ELEMENTS,
 ) -> DataFrame:
     """Yearly mean per country and element, and its departure from the mean over all
-    rows of the base period. The base period is folded from the yearly sums, so the
-    observations are aggregated once."""
+    rows of the base period. The base period is a window over the few yearly sums, so the
+    observations are read and aggregated once."""
     yearly = (
         _temperature_rows(raw, elements)
         .groupBy("country_code", "element", F.year("d").alias("year"))
         .agg(F.sum("value").cast("long").alias("total"), F.count(F.lit(1)).alias("n"))
     )
     in_base = F.col("year").between(base_from, base_to)
-    base = yearly.groupBy("country_code", "element").agg(
-        (
-            F.sum(F.when(in_base, F.col("total"))) / F.sum(F.when(in_base, F.col("n")))
-        ).alias("baseline")
-    )
+    series = Window.partitionBy("country_code", "element")
+    base_total = F.sum(F.when(in_base, F.col("total"))).over(series)
+    base_rows = F.sum(F.when(in_base, F.col("n"))).over(series)
     avg_value = F.col("total") / F.col("n")
-    return yearly.join(base, ["country_code", "element"], "left").select(
+    return yearly.withColumn("baseline", base_total / base_rows).select(
         "country_code",
         "element",
         "year",

@@ -120,27 +120,26 @@ def longest_dry_spell(raw: DataFrame, element: str = "PRCP") -> DataFrame:
     """Longest run of consecutive dry (value 0) days per station and year, and the first
     day of the earliest such run; 0 and NULL for a year without a dry day.
 
-    Consecutive dry days share ``day_number - row_number`` (gaps and islands), so a run
-    is one group of an aggregate clustered like the daily values.
+    Consecutive dry days share the day number less the dry days so far (gaps and islands),
+    so a run is one group of an aggregate clustered like the daily values. The other days
+    form a group of length 0, which keeps years without a dry day.
     """
     daily = daily_values_by_year(raw, (element,)).where(F.col("value").isNotNull())
-    years = daily.groupBy("station_id", "block").agg(F.lit(1).alias("_"))
-    dry = daily.where(F.col("value") == 0)
+    dry = F.col("value") == 0
     w = Window.partitionBy("station_id", "block").orderBy("obs_date")
-    island = day_number("obs_date") - F.row_number().over(w)
+    island = F.when(dry, day_number("obs_date") - F.count_if(dry).over(w))
     runs = (
-        dry.select("station_id", "block", "obs_date", island.alias("island"))
+        daily.select("station_id", "block", F.when(dry, F.col("obs_date")).alias("day"), island.alias("island"))
         .groupBy("station_id", "block", "island")
-        .agg(F.count(F.lit(1)).alias("length"), F.min("obs_date").alias("start"))
+        .agg(F.count("day").alias("length"), F.min("day").alias("start"))
     )
     best = runs.groupBy("station_id", "block").agg(
         F.max(F.struct(F.col("length"), (-day_number("start")).alias("neg_start"))).alias("b")
     )
-    out = years.join(best, ["station_id", "block"], "left")
-    return out.select(
+    return best.select(
         "station_id",
         F.col("block").alias("year"),
-        F.coalesce(F.col("b.length"), F.lit(0)).cast("int").alias("longest"),
+        F.col("b.length").cast("int").alias("longest"),
         F.date_from_unix_date(-F.col("b.neg_start")).alias("run_start"),
     )
 

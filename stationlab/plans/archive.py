@@ -61,6 +61,14 @@ def ingest_observation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed_table(spark, path)
 
 
+def load_yearly_files(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
+    """Typed rows of the yearly CSV files under ``root/daily`` (all, or the chosen years),
+    with ``file_year``, the year in the name of the file that a row came in."""
+    typed = obs.typed_observations(daily_csv.read_daily_csv(spark, root, years))
+    file_year = F.regexp_extract("source_file", r"([0-9]{4})\.csv\.gz", 1).try_cast("int")
+    return typed.withColumn("file_year", file_year).drop("source_file", "loaded_at")
+
+
 def ingest_daily_csv(
     spark: SparkSession, root: str, out_path: str, years: Iterable[int] | None = None
 ) -> DataFrame:

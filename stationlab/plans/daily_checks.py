@@ -52,3 +52,13 @@ def quality_controlled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard yearly climate indices per station, from the quality-controlled values."""
     return daily_checks.climate_indices(quality_controlled_daily(spark, data_dir))
+
+
+def global_temperature_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide monthly temperature anomaly against 1961-1990; the anomalies per grid cell
+    that it is made of are written beside the other exports."""
+    accepted = quality_controlled_daily(spark, data_dir)
+    cells = daily_checks.cell_anomalies(accepted, tables.stations(spark, data_dir))
+    path = job_path(spark, data_dir, "temperature_anomaly_cells")
+    cells.write.mode("overwrite").parquet(path)
+    return daily_checks.global_anomaly(spark.read.schema(cells.schema).parquet(path))

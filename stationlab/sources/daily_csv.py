@@ -16,29 +16,30 @@ from pyspark.sql import functions as F
 from stationlab.schemas import DAILY_CSV
 
 
-def daily_csv_paths(root: str, years: Iterable[int] | None = None) -> str:
-    """A glob for all yearly files under ``root/daily``, or only those of ``years``.
-
-    Choosing years by file name prunes whole files, which no date filter can do on CSV.
-    Years without a file are skipped, as long as at least one file matches."""
-    base = f"{root.rstrip('/')}/daily"
+def _file_names(years: Iterable[int] | None) -> str:
+    """A pattern for the names of all yearly files, or only those of ``years``."""
     if years is None:
-        return f"{base}/*.csv.gz"
-    chosen = ",".join(str(int(y)) for y in sorted(set(years)))
-    return f"{base}/{{{chosen}}}.csv.gz"
+        return "*.csv.gz"
+    return "{" + ",".join(str(int(y)) for y in sorted(set(years))) + "}.csv.gz"
 
 
 def read_daily_csv(spark: SparkSession, root: str, years: Iterable[int] | None = None) -> DataFrame:
     """Raw observation rows from the yearly files, with the file they came in
-    (``daily/YYYY.csv.gz``) and the file's modification time as the landing time."""
+    (``daily/YYYY.csv.gz``) and the file's modification time as the landing time.
+
+    Choosing ``years`` by file name leaves the other files unopened, which no date filter
+    can do on CSV; a year without a file adds nothing. Text keeps its blanks and quotes, and
+    an empty field is NULL whether quoted or not."""
     return (
         spark.read.schema(DAILY_CSV)
         .option("header", False)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
-        .csv(daily_csv_paths(root, years))
+        .option("escape", '"')
+        .option("pathGlobFilter", _file_names(years))
+        .csv(f"{root.rstrip('/')}/daily")
         .select(
-            *DAILY_CSV.fieldNames(),
+            *[F.nullif(F.col(c), F.lit("")).alias(c) for c in DAILY_CSV.fieldNames()],
             F.regexp_extract(F.col("_metadata.file_path"), r"(daily/[^/]+)$", 1).alias("source_file"),
             F.col("_metadata.file_modification_time").alias("loaded_at"),
         )

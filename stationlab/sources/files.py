@@ -87,10 +87,12 @@ def read_positional_csv(
     """Read a CSV and keep its leading columns by position, under the given names.
 
     Lookup files carry more columns than a job needs and name them inconsistently; the
-    position is what is stable. All columns are read as text.
+    position is what is stable. All columns are read as text, kept as it stands; an empty
+    field is NULL whether quoted or not.
     """
-    raw = spark.read.option("header", header).option("inferSchema", False).csv(path)
-    return raw.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(raw.columns, names)])
+    raw = spark.read.options(header=header, inferSchema=False, escape='"', multiLine=True).csv(path)
+    by_position = raw.toDF(*map(str, range(len(raw.columns))))
+    return by_position.select(*[F.nullif(F.col(str(i)), F.lit("")).alias(n) for i, n in enumerate(names)])
 
 
 FEATURE_COLLECTION = T.StructType(

@@ -77,3 +77,19 @@ def test_country_prefix_reaches_the_scan(spark, sf001):
     plan = plan_of(country_temperature_extract(tables.observations(spark, sf001), "NZ"))
     scan = next(line for line in plan.splitlines() if "observations.parquet" in line)
     assert "StringStartsWith(station_id,NZ)" in scan
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"),
+    [
+        (archive.conflicting_observation_keys, 1),
+        (archive.station_year_element_completeness, 1),
+        (climate.country_annual_temperature_anomaly, 2),  # the second one moves yearly sums
+        (climate.longest_dry_spell, 1),
+    ],
+    ids=lambda v: getattr(v, "__name__", ""),
+)
+def test_observations_are_read_and_dealt_once(spark, sf001, job, shuffles):
+    plan = plan_of(job(spark, sf001))
+    assert len(re.findall(r"FileScan parquet .*observations\.parquet", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == shuffles

@@ -41,6 +41,15 @@ def test_read_all_and_chosen_years(spark, tmp_path):
     chosen = daily_csv.read_daily_csv(spark, str(tmp_path), [2016, 2017])
     assert {r.source_file for r in chosen.collect()} == {"daily/2016.csv.gz"}
     assert chosen.count() == 3
+    assert daily_csv.read_daily_csv(spark, str(tmp_path), [2017]).count() == 0
+
+
+def test_loaded_rows_are_typed_and_carry_the_year_of_their_file(spark, tmp_path):
+    write_archive(tmp_path)
+    rows = archive.load_yearly_files(spark, str(tmp_path), [2016]).collect()
+    assert [(r.element, r.value, r.file_year) for r in rows] == [
+        ("SNWD", None, 2016), ("TAVG", 195, 2016), ("PRCP", None, 2016)
+    ]
 
 
 def test_ingest_types_dirty_fields_to_null(spark, tmp_path):
