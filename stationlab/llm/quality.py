@@ -3,8 +3,9 @@
 A text is cut into chunks that overlap by one filter width, so every run of bytes lies in
 some chunk. Learned filters slide over the byte embeddings of each chunk and keep their
 strongest response. One more response, the echo, tells how far a chunk repeats itself at a
-fixed distance. Their means and maxima over all chunks give one probability. Responses can only lower it: filters learn the marks of poor text, and a text too short to
-show any counts as good.
+fixed distance. Their means and maxima over all chunks give one probability. Responses can
+only lower it: filters learn the marks of poor text, and a text too short to show any counts
+as good.
 """
 
 from __future__ import annotations

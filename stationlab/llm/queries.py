@@ -26,6 +26,8 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from every document because 50 in a row stand in an earlier one."""
     found = passages.without_repeats(load(spark, data_dir, "documents"), window=50)
