@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationlab.llm.boosting import BoostedTrees
 from stationlab.llm.page_layouts import example_page
-from stationlab.llm.page_tree import Page, describe, read_page
+from stationlab.llm.page_tree import LOOSE, Page, describe, read_page
 
 TRAINING_PAGES = 250
 
@@ -75,7 +75,9 @@ def extract(sources: list[str], model: BoostedTrees) -> list[str]:
     for page, rows in zip(pages, described):
         kept = kept_elements(page, evidence[at : at + len(rows)])
         at += len(rows)
-        texts.append("\n".join(text for node, text in page.blocks if kept[node] and (node or len(rows) == 1)))
+        if set(page.tag[1:]) <= {LOOSE}:
+            kept[:] = True
+        texts.append("\n".join(text for node, text in page.blocks if kept[node]))
     return texts
 
 
@@ -83,8 +85,8 @@ def main_texts(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame
     """``pages`` without ``html`` and with ``text``: the main text of every whole page.
 
     Null and empty pages, and pages with nothing but menus and the like, have an empty text.
-    A page without any block element is all text. Text that stands directly in the page's
-    body beside block elements belongs to no article and is left out. Repeated rows stay."""
+    A page without any block element is all text. Each run of text that stands directly in
+    the page's body is judged like an element. Repeated rows stay."""
     shared = pages.sparkSession.sparkContext.broadcast(model or train())
     plain = pages.drop("text").withColumn("html", F.coalesce("html", F.lit("")))
     at = plain.columns.index("html")

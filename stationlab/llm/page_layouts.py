@@ -13,6 +13,8 @@ ARTICLES = (
     '<div id="main"><div class="post-body">{}</div></div>', '<section class="story">{}</section>',
     '<main><article class="entry">{}</article></main>', '<div class="page"><article>{}</article></div>',
 )
+# Articles straight in the body, where text may have no element around it.
+BARE = ("{}", "<hr>{}", "{}<hr>", "<hr>{}<hr>")
 # Each takes links, then sentences, in place of its two kinds of marks.
 AROUND = (
     "<nav><ul>@</ul></nav>", '<div class="menu">@</div>', '<ul class="breadcrumbs">@</ul>',
@@ -26,6 +28,7 @@ AROUND = (
     '<section class="comments"><h2>#</h2>%</section>', '<div id="comments">%</div>',
     '<ol class="comment-list"><li><p>###</p></li><li><p>##</p></li></ol>',
 )
+AROUND_BARE = ("<hr>@<hr>", "<hr>@#<hr>")  # only for the body itself
 
 
 def _sentence(rng: random.Random, words: int) -> str:
@@ -33,9 +36,9 @@ def _sentence(rng: random.Random, words: int) -> str:
     return " ".join(w + "," * (rng.random() < 0.08) for w in made) + rng.choice("...!?") * (rng.random() < 0.9)
 
 
-def _around(rng: random.Random) -> str:
+def _around(rng: random.Random, shapes: tuple[str, ...] = AROUND) -> str:
     filled = []
-    for c in rng.choice(AROUND):
+    for c in rng.choice(shapes):
         if c == "@":
             tag = rng.choice(("li", "li", "span"))
             c = "".join(
@@ -51,24 +54,29 @@ def _around(rng: random.Random) -> str:
     return "".join(filled)
 
 
-def _article(rng: random.Random) -> str:
+def _article(rng: random.Random, bare: bool) -> str:
     parts = [f"<h1>{_sentence(rng, rng.randint(1, 10))}</h1>"] if rng.random() < 0.8 else []
     for _ in range(int(rng.expovariate(rng.choice((0.1, 1)))) + 1):
         text = " ".join(_sentence(rng, rng.randint(1, 18)) for _ in range(int(rng.expovariate(rng.choice((0.3, 2)))) + 1))
         tag = rng.choices(("p", "h2", "blockquote", "li", "pre", "td"), (30, 3, 1, 2, 1, 1))[0]
         shape = {"li": "<ul><li>{0}</li><li>{0}</li></ul>", "td": "<table><tr><td>{0}</td></tr></table>"}
-        parts.append(shape.get(tag, f"<{tag}>{{0}}</{tag}>").format(text))
+        if bare and rng.random() < 0.6:
+            parts.append(text + rng.choice(("", "<hr>", "<br><br>")))
+        else:
+            parts.append(shape.get(tag, f"<{tag}>{{0}}</{tag}>").format(text))
     return "".join(parts)
 
 
 def example_page(rng: random.Random) -> tuple[str, list[tuple[int, int]]]:
     """A page and the ranges of its source that are not part of the article."""
-    before, after = ([_around(rng) for _ in range(rng.randint(0, 4))] for _ in range(2))
+    bare = rng.random() < 0.4
+    most = 0 if bare and rng.random() < 0.5 else 4
+    before, after = ([_around(rng, AROUND + AROUND_BARE) for _ in range(rng.randint(0, most))] for _ in range(2))
     inside = [_around(rng)] if rng.random() < 0.3 else []
-    opening, closing = rng.choice(ARTICLES).split("{}")
+    opening, closing = rng.choice(BARE if bare else ARTICLES).split("{}")
     source, unwanted = "<html><body>", []
     for part, wanted in (
-        *((p, False) for p in before), (opening + _article(rng), True), *((p, False) for p in inside),
+        *((p, False) for p in before), (opening + _article(rng, bare), True), *((p, False) for p in inside),
         (closing, True), *((p, False) for p in after),
     ):
         if not wanted:

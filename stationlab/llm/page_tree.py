@@ -24,11 +24,12 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 SCOPES = {"article", "aside", "body", "div", "footer", "header", "main", "nav", "section", "table", "td", "th", "form"}
 CLOSED_BY_SAME = {"li", "td", "th", "tr", "dt", "dd", "option"}
 
+LOOSE = "#text"
 TAGS = (
     {"p"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"ul", "ol", "dl"}, {"li", "dt", "dd"},
     {"table", "tbody", "thead", "tr", "td", "th"}, {"blockquote", "pre", "figure", "figcaption"},
     {"article", "main"}, {"section", "div"}, {"nav", "menu"}, {"aside"}, {"header"}, {"footer"},
-    {"form", "fieldset", "button", "input"},
+    {"form", "fieldset", "button", "input"}, {LOOSE},
 )
 NAMES = (
     {"nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination"},
@@ -42,14 +43,15 @@ NAMES = (
     {"share", "social", "related", "recommended", "tags", "more", "trending"},
     {"article", "content", "post", "entry", "story", "body", "main", "text", "page"},
 )
-AROUND_TAGS = frozenset().union(*TAGS[8:])
+AROUND_TAGS = frozenset().union(*TAGS[8:-1])
 AROUND_NAMES = frozenset().union(*NAMES[:-1])
 
 
 @dataclass
 class Page:
     """``parent``, ``tag`` and ``names`` describe the block elements in page order; element 0
-    is the page. ``blocks`` are its texts with the element each stands in."""
+    is the page. ``blocks`` are its texts with the element each stands in. A run of text
+    directly in the page's body has an element of its own, with the tag ``LOOSE``."""
 
     parent: list[int] = field(default_factory=lambda: [-1])
     tag: list[str] = field(default_factory=lambda: ["body"])
@@ -66,11 +68,20 @@ def read_page(source: str) -> Page:
     text: list[str] = []
     links = at = 0
 
+    def add(tag: str, names: frozenset, linked: int = 0) -> int:
+        page.parent.append(stack[-1][1])
+        page.tag.append(tag)
+        page.names.append(names)
+        page.linked.append(linked)
+        return len(page.tag) - 1
+
     def end_block() -> None:
         if text:
             words = html.unescape("".join(text)).split()
             if words:
-                page.blocks.append((stack[-1][1], " ".join(words)))
+                node = stack[-1][1] or add(LOOSE, frozenset(), page.linked[0])
+                page.blocks.append((node, " ".join(words)))
+            page.linked[0] = 0
             text.clear()
 
     def close(tag: str, scopes: set) -> None:
@@ -113,12 +124,9 @@ def read_page(source: str) -> Page:
             if tag in CLOSED_BY_SAME:
                 close(tag, SCOPES | {"ul", "ol", "dl", "tr"} - {tag})
             named = " ".join(filter(None, (v for m in ATTRIBUTE.findall(found[3]) for v in m)))
-            page.parent.append(stack[-1][1])
-            page.tag.append(tag)
-            page.names.append(frozenset(re.findall(r"[a-z]+", named.lower())))
-            page.linked.append(0)
+            node = add(tag, frozenset(re.findall(r"[a-z]+", named.lower())))
             if tag not in EMPTY:
-                stack.append((tag, len(page.tag) - 1))
+                stack.append((tag, node))
     end_block()
     return page
 

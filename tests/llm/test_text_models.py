@@ -87,3 +87,18 @@ def test_main_text_of_one_page(spark):
         (1, want), (1, want), (2, ""), (3, ""), (4, "no markup & no tags"), (5, ""),
     ]
     assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
+def test_text_without_an_element_is_judged_like_any_other():
+    model = main_text.train()
+    one = "The river rose again in spring, and the mill stood still. Nobody had seen so much water since the flood."
+    two = "In summer it fell, as it always does, and the wheel turned. The miller wrote down every day of it, year by year."
+    menu = '<ul class="menu"><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul>'
+    for source, want in (
+        (f"<body>{one}<hr>{two}</body>", [one, two]),
+        (f"<body><h1>The old mill</h1>{one}</body>", ["The old mill", one]),
+        (f"<body><p>{one}</p>{two}</body>", [one, two]),
+        (f"<body>{menu}{one}<hr>{two}<p>{one}</p></body>", [one, two, one]),
+        (f'<body><a href="/">Home</a> <a href="/b">News</a> <a href="/c">Map</a><hr>{one}<p>{two}', [one, two]),
+    ):
+        assert main_text.extract([source], model) == ["\n".join(want)]
