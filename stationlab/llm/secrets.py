@@ -11,7 +11,9 @@ results, and what follows handles only those.
 
 from __future__ import annotations
 
+import math
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,13 +30,18 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 
 # Encodings from the narrowest alphabet to the widest; a token has the first that fits.
 ENCODINGS = {
+    "decimal": string.digits,
     "upper hex": string.digits + "ABCDEF",
+    "upper letters": string.ascii_uppercase,
+    "lower letters": string.ascii_lowercase,
     "base32": string.ascii_uppercase + "234567",
     "base36": string.digits + string.ascii_lowercase,
+    "letters": string.ascii_uppercase + string.ascii_lowercase,
     "base62": string.digits + string.ascii_uppercase + string.ascii_lowercase,
     "base64": string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/",
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
+FREQUENT = "etaoinshrETAOINSHR"  # letters that make up most of any writing in Latin script
 P_STEPS = 1000
 KINDS = ("assign", "access", "hex", "random")
 
@@ -64,63 +71,90 @@ def _spans(text: Column, pattern: str, order: int) -> Column:
     )
 
 
-def _tail(z: Column) -> Column:
-    """Two-sided normal tail probability, by a logistic curve accurate to 0.0003."""
-    a = F.abs(z)
-    return F.greatest(
-        F.lit(2.0) / (1 + F.exp(F.least(1.5976 * a + 0.07056 * a * a * a, F.lit(600.0)))), F.lit(1e-200)
+def _bound(value: Column, term: Callable[[Column], Column]) -> Column:
+    """``term`` of a value that is worked out once, however often the term uses it."""
+    return F.transform(F.array(value), term)[0]
+
+
+def _rarity(z: Column) -> Column:
+    """Minus the logarithm of the two-sided normal tail probability; the probability is right
+    to 0.3% however far out."""
+    return _bound(
+        F.abs(z),
+        lambda a: F.greatest(
+            a * a / 2 + F.log((0.661 * a + 0.339 * F.sqrt(a * a + 5.51)) / 0.797885), F.lit(0.0)
+        ),
+    )
+
+
+def _rarity_above(z: Column) -> Column:
+    """The same for the upper tail alone."""
+    return _bound(
+        z, lambda z: F.when(z > 0, _rarity(z) + math.log(2)).otherwise(-F.log(1 - F.exp(-_rarity(z)) / 2))
     )
 
 
-def _randomness(token: Column, alphabet: str) -> Column:
+def _randomness(token: Column, alphabet: Column) -> Column:
     """Probability of a token at least this unlike random draws from ``alphabet``.
 
-    Fisher's combination of three tests: chi-squared of the character counts against equal
-    shares, the number of runs above and below the middle of the alphabet, and the serial
-    correlation of neighbouring characters. The moments used are exact for any length."""
-    k = len(alphabet)
+    Fisher's combination of up to four tests: chi-squared of the character counts against
+    equal shares, the serial correlation of neighbouring characters, the number of runs above
+    and below the middle of the alphabet, and, where the alphabet has letters, whether those
+    frequent in writing are too many, which tells words from draws even when they are short.
+    The moments used are exact for any length."""
+    k = F.char_length(alphabet).cast("double")
     n = F.char_length(token).cast("double")
     squares = F.aggregate(
-        F.array(*map(F.lit, alphabet)),
+        F.split(alphabet, ""),
         F.lit(0.0),
         lambda total, c: total + F.pow(n - F.char_length(F.replace(token, c, F.lit(""))), F.lit(2)),
     )
-    chi_squared = squares * k / n - n
-    uniform = (chi_squared - (k - 1)) / F.sqrt(2 * (k - 1) * (n - 1) / n)
-
-    values = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(alphabet), c) - F.lit((k + 1) / 2))
-    pairs = F.arrays_zip(
-        F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values)).alias("b")
-    )
+    # The cube root of chi-squared is close to normal.
+    skew = 2 * (n - 1) / (n * (k - 1) * 9)
+    uniform = (F.cbrt((squares * k / n - n) / (k - 1)) - (1 - skew)) / F.sqrt(skew)
 
     def over(items: Column, term) -> Column:
         return F.aggregate(items, F.lit(0.0), lambda total, x: total + term(x))
 
-    above = over(values, lambda v: F.when(v > 0, 1.0).otherwise(0.0))
-    changes = over(pairs, lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0))
-    expected = 2 * above * (n - above) / n
-    spread = F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01))
-    runs = (changes - expected) / F.sqrt(spread)
-    variance = (k * k - 1) / 12
-    serial = over(pairs, lambda p: p["a"] * p["b"]) / (variance * F.sqrt(n - 1))
+    def order(values: Column) -> Column:
+        pairs = F.arrays_zip(
+            F.slice(values, 1, F.size(values) - 1).alias("a"), F.slice(values, 2, F.size(values)).alias("b")
+        )
+        above = over(values, lambda v: F.when(v > 0, 1.0).otherwise(0.0))
+        changes = over(pairs, lambda p: F.when((p["a"] > 0) != (p["b"] > 0), 1.0).otherwise(0.0))
+        expected = 2 * above * (n - above) / n
+        spread = F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.01))
+        runs = (changes - expected) / F.sqrt(spread)
+        serial = over(pairs, lambda p: p["a"] * p["b"]) / ((k * k - 1) / 12 * F.sqrt(n - 1))
+        # In random tokens the two have a correlation of -3/4; only what the runs add counts.
+        return _bound(serial, lambda s: _rarity(s) + _rarity((runs + 0.75 * s) / math.sqrt(7 / 16)))
+
+    values = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c) - (k + 1) / 2)
+    three = _rarity(uniform) + _bound(values, order)
+
+    def frequent(text: Column) -> Column:
+        return F.char_length(F.regexp_replace(text, f"[^{FREQUENT}]", ""))
 
-    x = -2 * (F.log(_tail(uniform)) + F.log(_tail(runs)) + F.log(_tail(serial)))
-    return F.exp(-x / 2) * (1 + x / 2 + x * x / 8)
+    share = frequent(alphabet) / k
+    excess = (frequent(token) - n * share) / F.sqrt(n * share * (1 - share))
+    return F.when(
+        share > 0,
+        _bound(three + _rarity_above(excess), lambda h: F.exp(-h) * (1 + h + h * h / 2 + h * h * h / 6)),
+    ).otherwise(_bound(three, lambda h: F.exp(-h) * (1 + h + h * h / 2)))
 
 
 def _tested(span: Column) -> Column:
-    """The span with its ``encoding`` and ``p``; both null when it mixes no two kinds of
-    characters, as plain words do."""
+    """The span with its ``encoding`` and ``p``; both null when it fits no encoding."""
     hit = span["hit"]
-    mixed = hit.rlike("[0-9]") & hit.rlike("[A-Za-z]")
-    encoding, p = F.lit(None).cast("string"), F.lit(None).cast("double")
-    for name, alphabet in reversed(ENCODINGS.items()):
-        fits = mixed & hit.rlike("^[" + alphabet.replace("-", r"\-") + "]+$")
+    encoding, alphabet = F.lit(None).cast("string"), F.lit(None).cast("string")
+    for name, characters in reversed(ENCODINGS.items()):
+        fits = hit.rlike("^[" + characters.replace("-", r"\-") + "]+$")
         encoding = F.when(fits, F.lit(name)).otherwise(encoding)
-        p = F.when(fits, _randomness(hit, alphabet)).otherwise(p)
+        alphabet = F.when(fits, F.lit(characters)).otherwise(alphabet)
     return F.struct(
         span["start"].alias("start"), span["end"].alias("end"), span["kind"].alias("kind"),
-        encoding.alias("encoding"), p.alias("p"),
+        encoding.alias("encoding"),
+        _bound(alphabet, lambda a: F.when(a.isNotNull(), _randomness(hit, a))).alias("p"),
     )
 
 
