@@ -42,7 +42,7 @@ ENCODINGS = {
     "base64url": string.ascii_uppercase + string.ascii_lowercase + string.digits + "-_",
 }
 FREQUENT = "etaoinshrETAOINSHR"  # letters that make up most of any writing in Latin script
-P_STEPS = 1000
+P_STEPS = 20  # to each power of ten
 KINDS = ("assign", "access", "hex", "random")
 
 
@@ -162,23 +162,27 @@ def _length_class(start: Column, end: Column) -> Column:
     return F.floor(F.log2((end - start).cast("double")) * 2).cast("int")
 
 
+def _step(p: Column) -> Column:
+    """Logarithmic steps, higher for smaller p: few of them tell even the smallest apart."""
+    return F.floor(-P_STEPS * F.log10(F.greatest(p, F.lit(1e-300)))).cast("int")
+
+
 def _rejected(tested: DataFrame, rate: float) -> DataFrame:
-    """``encoding, length_class, limit``: tokens with p up to the limit are not random.
+    """``encoding, length_class, limit``: tokens from the step ``limit`` on are not random.
 
     Benjamini and Hochberg's rule within each encoding and length class, so that short
     tokens, on which the tests are weak, don't set the limit for long ones: of the tokens
-    called ordinary, at most about ``rate`` are random. P-values are counted in steps, which
-    keeps the table small whatever the corpus."""
-    step = F.ceil(F.col("p") * P_STEPS)
+    called ordinary, at most about ``rate`` are random. Tokens are counted by step, which
+    keeps the table small whatever the corpus; a step stands for its largest p."""
     keys = ["encoding", "length_class"]
-    counts = tested.groupBy(*keys, step.alias("step")).agg(F.count("*").alias("n"))
+    counts = tested.groupBy(*keys, "step").agg(F.count("*").alias("n"))
     up_to = F.sum("n").over(
-        Window.partitionBy(*keys).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*keys).orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
     )
     of_all = F.sum("n").over(Window.partitionBy(*keys))
     ranked = counts.select(*keys, "step", up_to.alias("rank"), of_all.alias("m"))
-    passes = F.col("step") / P_STEPS <= F.col("rank") * rate / F.col("m")
-    return ranked.where(passes).groupBy(*keys).agg((F.max("step") / P_STEPS).alias("limit"))
+    passes = F.pow(F.lit(10.0), -F.col("step") / P_STEPS) <= F.col("rank") * rate / F.col("m")
+    return ranked.where(passes).groupBy(*keys).agg(F.min("step").alias("limit"))
 
 
 def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -211,13 +215,13 @@ def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
         ),
         "secrets",
     )
-    tested = rows.select("row", F.inline("tested")).withColumn(
-        "length_class", _length_class(F.col("start"), F.col("end"))
+    tested = rows.select("row", F.inline("tested")).withColumns(
+        {"length_class": _length_class(F.col("start"), F.col("end")), "step": _step(F.col("p"))}
     )
     limits = _rejected(tested, false_discovery_rate)
     random = (
         tested.join(limits, ["encoding", "length_class"], "left")
-        .where(F.col("p") > F.coalesce("limit", F.lit(0.0)))
+        .where(F.col("limit").isNull() | (F.col("step") < F.col("limit")))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "end", "kind")).alias("random"))
     )
