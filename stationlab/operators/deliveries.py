@@ -4,28 +4,17 @@ The current table holds one row per (station, valid date, element): the latest
 delivery wins, ties to the greater value with NULL losing. That rule is a total order
 on rows, so the merge is associative, commutative and idempotent: applying deliveries
 in any order, in batches, or twice gives the same table.
-
-The table is stored per year of the observation date. Applying a batch rewrites only
-the years its rows fall in: those years' current rows and the batch are merged and
-written as a new version of just those years, while every other year keeps its
-folder. A one-line commit record naming the batch, the new version and its years is
-written only after the data is complete, and the current table is, for every year,
-the folder of the latest commit that touched it. A rerun skips batches already
-committed and rewrites an uncommitted version from scratch, so a stop at any point
-loses nothing and applies nothing twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlab.functions import int_value, obs_date
 
 KEY = ("station_id", "obs_date", "element")
-BATCH_SEPARATOR = ","  # one commit may name several batches
 
 CURRENT = T.StructType(
     [
@@ -41,15 +30,6 @@ CURRENT = T.StructType(
     ]
 )
 
-_LOG = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("years", T.ArrayType(T.IntegerType())),
-        T.StructField("committed_at", T.TimestampType()),
-    ]
-)
-
 
 def typed_delivery(raw: DataFrame) -> DataFrame:
     """Raw delivery rows typed to the current table's columns; invalid dates dropped."""
@@ -77,125 +57,7 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-class CurrentTable:
-    """A current-value table under ``root``: year partitions written copy-on-write,
-    versioned folders and a commit log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._known: tuple[int, set[str], dict[int, int]] | None = None
-
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def _year_path(self, version: int, year: int) -> str:
-        return f"{self.root}/version={version:08d}/year={year}"
-
-    def commits(self) -> DataFrame:
-        """The commit log; only a log that was never written counts as empty."""
-        try:
-            return self.spark.read.schema(_LOG).json(self._log_path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], _LOG)
-
-    def _state(self) -> tuple[int, set[str], dict[int, int]]:
-        """Latest version, applied batches and, per year, the version holding it.
-
-        The log has one small row per batch; it is read on the driver once per run to
-        steer the loop, and later commits of the run are tracked as they are made."""
-        if self._known is None:
-            version, applied, owner = 0, set(), {}
-            for r in sorted(self.commits().collect(), key=lambda r: r.version):
-                version = max(version, r.version)
-                applied.update(r.batch_id.split(BATCH_SEPARATOR))
-                for y in r.years or []:
-                    owner[y] = r.version
-            self._known = (version, applied, owner)
-        return self._known
-
-    def applied(self) -> set[str]:
-        """The batches merged so far."""
-        return self._state()[1]
-
-    def _read(self, owner: dict[int, int], years) -> DataFrame:
-        paths = [self._year_path(owner[y], y) for y in sorted(years) if y in owner]
-        if not paths:
-            return self.spark.createDataFrame([], CURRENT)
-        return self.spark.read.schema(CURRENT).parquet(*paths)
-
-    def current(self) -> DataFrame:
-        _, _, owner = self._state()
-        return self._read(owner, owner.keys())
-
-    def merge(self, delivery: DataFrame, batch_id: str, years: list[int] | None = None) -> bool:
-        """Merge one batch of raw delivery rows; False when it was already applied.
-
-        ``years`` may give the observation years the batch touches when the caller knows
-        them; otherwise they are read from the batch (at most one per calendar year)."""
-        version, applied, owner = self._state()
-        if batch_id in applied:
-            return False
-        rows = typed_delivery(delivery)
-        if years is None:
-            years = [r[0] for r in rows.select(F.year("obs_date")).distinct().collect()]
-        years = sorted(years)
-        target = version + 1
-        if years:
-            merged = latest_per_key(self._read(owner, years).unionByName(rows))
-            (
-                merged.withColumn("year", F.year("obs_date"))
-                .hint("rebalance", "year")
-                .write.mode("overwrite")
-                .partitionBy("year")
-                .parquet(f"{self.root}/version={target:08d}")
-            )
-        record = self.spark.createDataFrame(
-            [(target, batch_id, years)], "version long, batch_id string, years array<int>"
-        ).withColumn("committed_at", F.current_timestamp())
-        record.coalesce(1).write.mode("append").json(self._log_path)
-        self._known = (target, applied | set(batch_id.split(BATCH_SEPARATOR)), {**owner, **{y: target for y in years}})
-        return True
-
-
-def merge_pending(spark: SparkSession, raw: DataFrame, root: str, batch_col: F.Column) -> DataFrame:
-    """Merge what the table at ``root`` has not seen of ``raw``, and return the table.
-
-    Rows are batched by ``batch_col`` (such as the landing year), and a batch is known by its
-    label, row count and latest ``loaded_at``. One that has gained rows since it was merged is
-    pending again; merging its earlier rows a second time changes nothing. All pending batches
-    are merged in one pass, reading only their range of ``loaded_at``. The labels are a
-    handful and steer the merge from the driver; the rows never leave the executors.
-    """
-    label = F.coalesce(batch_col.cast("string"), F.lit("none"))
-    micros = F.unix_micros("loaded_at")
-    batches = (
-        raw.groupBy(label.alias("label"), F.year(obs_date("obs_date")).alias("year"))
-        .agg(F.count("*").alias("n"), F.min(micros).alias("first"), F.max(micros).alias("last"))
-        .groupBy("label")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.collect_set("year").alias("years"),
-        )
-        .collect()
-    )
-    table = CurrentTable(spark, root)
-    applied = table.applied()
-    pending = {name: b for b in batches if (name := f"{b.label}:{b.n}:{b.last}") not in applied}
-    if pending:
-        rows = raw.where(label.isin([b.label for b in pending.values()]))
-        if all(b.first is not None for b in pending.values()):
-            rows = rows.where(
-                F.col("loaded_at").between(
-                    F.timestamp_micros(F.lit(min(b.first for b in pending.values()))),
-                    F.timestamp_micros(F.lit(max(b.last for b in pending.values()))),
-                )
-            )
-        years = sorted({y for b in pending.values() for y in b.years})
-        table.merge(rows, BATCH_SEPARATOR.join(sorted(pending)), years)
-    return table.current()
+def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The current table after a delivery of raw rows. Deliveries may come in any order, in
+    parts or twice: the result is the same."""
+    return latest_per_key(current.unionByName(typed_delivery(delivery)))

@@ -176,15 +176,12 @@ def quality_flag_summary(raw: DataFrame) -> DataFrame:
 
 def station_day_presence(raw: DataFrame, elements: Sequence[str] = CORE_ELEMENTS) -> DataFrame:
     """TMIN and TMAX row counts for every station-day with a core-element row."""
+    marked = with_element_indicators(filter_core_elements(raw, elements))
     return (
-        raw.where(F.col("element").isin(list(elements)))
-        .select("station_id", obs_date("obs_date").alias("obs_date"), "element")
+        marked.select("station_id", obs_date("obs_date").alias("obs_date"), "TMIN", "TMAX")
         .where(F.col("obs_date").isNotNull())
         .groupBy("station_id", "obs_date")
-        .agg(
-            F.count_if(F.col("element") == "TMIN").alias("n_tmin"),
-            F.count_if(F.col("element") == "TMAX").alias("n_tmax"),
-        )
+        .agg(F.sum("TMIN").alias("n_tmin"), F.sum("TMAX").alias("n_tmax"))
     )
 
 

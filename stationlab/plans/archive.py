@@ -12,7 +12,7 @@ from stationlab.functions import country_code, int_value, obs_date
 from stationlab.operators import observations as obs
 from stationlab.operators import quality, temperature
 from stationlab.operators.joins import attach_dimension
-from stationlab.plans.common import enriched_stations, export_csv_gzip, job_path
+from stationlab.plans.common import enriched_stations, export_csv_gzip, run_path
 from stationlab.schemas import RAW_OBSERVATIONS, TYPED_OBSERVATIONS
 from stationlab.sources import daily_csv, files, sinks, tables
 
@@ -54,9 +54,9 @@ def read_typed_table(spark: SparkSession, path: str) -> DataFrame:
 
 def ingest_observation_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type every observation row and write one table partitioned by year; returns the
-    written table. Rerunning replaces it, so no row is written twice."""
+    written table. Each run writes a whole new table, so no row is written twice."""
     raw = tables.observations(spark, data_dir)
-    path = job_path(spark, data_dir, "observations_typed")
+    path = run_path(spark, data_dir, "observations_typed")
     write_typed_table(obs.typed_observations(raw), path)
     return read_typed_table(spark, path)
 
@@ -79,17 +79,21 @@ def ingest_daily_csv(
     return read_typed_table(spark, out_path)
 
 
-def quarantine_malformed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route rows that fail typing to a quarantine table with the reason, and valid rows
-    to the typed table; returns the quarantine table."""
-    raw = tables.observations(spark, data_dir)
-    checked = quality.validation_reason(raw)
-    q_path = job_path(spark, data_dir, "observations_quarantine")
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(q_path)
+def split_observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows that fail typing to a quarantine table with the reason, and the valid
+    rows to a typed table; returns both."""
+    checked = quality.validation_reason(tables.observations(spark, data_dir))
+    path = run_path(spark, data_dir, "observations_split")
+    checked.where(F.col("reason").isNotNull()).write.parquet(f"{path}/quarantine")
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    write_typed_table(obs.typed_observations(valid), job_path(spark, data_dir, "observations_valid"))
+    write_typed_table(obs.typed_observations(valid), f"{path}/valid")
     schema = T.StructType(RAW_OBSERVATIONS.fields + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(q_path)
+    return spark.read.schema(schema).parquet(f"{path}/quarantine"), read_typed_table(spark, f"{path}/valid")
+
+
+def quarantine_malformed_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that fail typing, with the reason; the valid ones are written beside them."""
+    return split_observations(spark, data_dir)[0]
 
 
 def observation_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,8 +267,8 @@ def export_row_audit(spark: SparkSession, data_dir: str, country: str = "NZ") ->
     """Write a country's temperature extract as headerless CSV, read the lines back and
     compare the line count with the extract's row count."""
     extract = temperature.country_temperature_extract(tables.observations(spark, data_dir), country)
-    path = job_path(spark, data_dir, "export_row_audit")
-    sinks.write_csv(extract, path, header=False, mode="overwrite")
+    path = run_path(spark, data_dir, "export_row_audit")
+    sinks.write_csv(extract, path, header=False)
     table_rows = extract.agg(F.count(F.lit(1)).alias("table_rows"))
     file_rows = sinks.count_lines(spark, path)
     return table_rows.select(

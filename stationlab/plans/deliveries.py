@@ -5,17 +5,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators.deliveries import merge_pending
-from stationlab.plans.common import job_path
-from stationlab.sources import tables
+from stationlab.operators.deliveries import CURRENT, merge_delivery
+from stationlab.plans.common import input_state, job_path, run_path
+from stationlab.schemas import RAW_OBSERVATIONS
+from stationlab.sources import files, tables
+from stationlab.workspace import last_published, publish
+
+NAME = "current_observations"
+FILES = "path string, bytes long, modified_at timestamp"
+
+
+def _rows(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CURRENT).parquet(f"{path}/rows").drop("year")
 
 
 def merge_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the observation rows as deliveries, batched by landing year, to a current table
-    with one row per station, day and element (latest wins).
-
-    The table lives under the shared folder, one per source folder. A rerun merges the
-    landing years that have gained rows and leaves the rest alone."""
-    root = job_path(spark, data_dir, "current_observations")
-    raw = tables.observations(spark, data_dir)
-    return merge_pending(spark, raw, root, F.year("loaded_at"))
+    """Merge the observation files that landed since the last run into the current table, one
+    row per station, day and element (latest delivery wins), and return it.
+
+    The last table and the new files' rows are merged in one pass and written, by year, to a
+    new folder with the list of all files merged so far; then that folder is published. A run
+    that stops before that changes nothing, and the next one merges the same files again."""
+    inputs = input_state(spark, data_dir, "observations")
+    last = last_published(spark, job_path(spark, data_dir, NAME))
+    if last and last.inputs == inputs:
+        return _rows(spark, last.path)
+    landed = files.list_files(spark, tables.table_path(data_dir, "observations"))
+    if last:
+        merged_before = spark.read.schema(FILES).parquet(f"{last.path}/files")
+        current = _rows(spark, last.path)
+        new = [r.path for r in landed.join(merged_before, landed.columns, "left_anti").collect()]
+        delivery = spark.read.schema(RAW_OBSERVATIONS).parquet(*new) if new else spark.createDataFrame([], RAW_OBSERVATIONS)
+    else:
+        current, delivery = spark.createDataFrame([], CURRENT), tables.observations(spark, data_dir)
+    path = run_path(spark, data_dir, NAME)
+    rows = merge_delivery(current, delivery).withColumn("year", F.year("obs_date"))
+    rows.hint("rebalance", "year").write.partitionBy("year").parquet(f"{path}/rows")
+    landed.write.parquet(f"{path}/files")
+    publish(spark, path, inputs)
+    return _rows(spark, path)

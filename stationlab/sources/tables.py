@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationlab.schemas import RAW_OBSERVATIONS
+
 TABLES = (
     "observations",
     "stations",
@@ -33,8 +35,9 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw observation rows: all text, plus the delivering file and landing time."""
-    return load_table(spark, data_dir, "observations")
+    """Raw observation rows with their declared schema: all text, plus the delivering file
+    and landing time."""
+    return spark.read.schema(RAW_OBSERVATIONS).parquet(table_path(data_dir, "observations"))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ names that storage in ``spark.checkpoint.dir``; jobs read it from the session.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
 
 _OUTPUT_SUBDIR = "stationlab"
 
@@ -42,3 +44,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A path for a job's output under the shared folder."""
     return "/".join([shared_dir(spark), _OUTPUT_SUBDIR, *parts])
+
+
+PUBLISHED = "path string, inputs string, at timestamp"
+
+
+def publish(spark: SparkSession, path: str, inputs: str) -> None:
+    """Name ``path``, a finished run's folder, as its job's latest result. ``inputs`` tells
+    what it was made from. Written last, so a run that stops halfway is never taken for one."""
+    row = spark.createDataFrame([(path, inputs)], "path string, inputs string")
+    log = f"{path.rsplit('/', 1)[0]}/published"
+    row.withColumn("at", F.current_timestamp()).coalesce(1).write.mode("append").json(log)
+
+
+def last_published(spark: SparkSession, job_folder: str) -> Row | None:
+    """The latest published run of a job (``path, inputs``), or None before the first."""
+    try:
+        runs = spark.read.schema(PUBLISHED).json(f"{job_folder}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return runs.orderBy(F.desc("at"), F.desc("path")).first()

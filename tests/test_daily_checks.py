@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from stationlab.operators import daily_checks as checks
+from stationlab.plans import daily_checks as jobs
 from tests.test_operators import raw_rows
 
 
@@ -21,3 +22,13 @@ def test_contradictions_reach_across_the_new_year(spark):
     found = checks.temperature_contradictions(raw_rows(spark, spike + [("B", d, "TMIN", "5", 0) for d in days]))
     rows = [(r.station_id, r.problem) for r in found.collect()]
     assert sorted(rows) == [("A", "spike")] + [("B", "stuck")] * 20
+
+
+def test_results_outlive_later_runs(spark, odd):
+    first = jobs.quality_controlled_daily(spark, odd)
+    indices = jobs.annual_climate_indices(spark, odd)
+    anomaly = jobs.global_temperature_anomaly(spark, odd)
+    again = jobs.quality_controlled_daily(spark, odd)
+    assert first.count() == again.count() > 0
+    assert indices.count() > 0 and anomaly.count() >= 0
+    assert set(indices.inputFiles()) <= set(first.inputFiles())  # both read the published table

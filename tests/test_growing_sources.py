@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationlab.operators import deliveries, rainfall
+from stationlab.plans import deliveries as plans
+from stationlab.plans.deliveries import merge_observation_deliveries
 from stationlab.sources import sinks
 from stationlab.streaming import jobs
 
@@ -24,19 +27,55 @@ def rows_at(spark, *given):
 
 
 def test_merge_takes_in_rows_of_a_year_merged_before(spark, tmp_path):
-    source, root = str(tmp_path / "raw"), str(tmp_path / "current")
-    batch = F.year("loaded_at")
+    source = f"{tmp_path}/observations.parquet"
 
     def merged():
-        table = deliveries.merge_pending(spark, spark.read.parquet(source), root, batch)
+        table = merge_observation_deliveries(spark, str(tmp_path))
         return {(str(r.obs_date), r.value) for r in table.collect()}
 
     rows_at(spark, ("20200101", "1", 5), ("20190101", "7", 5)).write.parquet(source)
     assert merged() == {("2020-01-01", 1), ("2019-01-01", 7)}
+    first = merge_observation_deliveries(spark, str(tmp_path))
     rows_at(spark, ("20200101", "2", 6), ("20200102", "3", 1)).write.mode("append").parquet(source)
     assert merged() == {("2020-01-01", 2), ("2020-01-02", 3), ("2019-01-01", 7)}
     assert merged() == merged()
-    assert deliveries.CurrentTable(spark, root).commits().count() == 2
+    assert {(str(r.obs_date), r.value) for r in first.collect()} == {("2020-01-01", 1), ("2019-01-01", 7)}
+
+
+def test_merge_reads_only_new_files_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    source = f"{tmp_path}/observations.parquet"
+    rows_at(spark, ("20200101", "1", 5)).write.parquet(source)
+    merge_observation_deliveries(spark, str(tmp_path))
+    rows_at(spark, ("20200101", "2", 6)).write.mode("append").parquet(source)
+    read = []
+    merge = deliveries.merge_delivery
+    monkeypatch.setattr(plans, "merge_delivery", lambda c, d: merge(c, read.append(d.count()) or d))
+    with monkeypatch.context() as stopped:
+        def stop(*_):
+            raise RuntimeError("stopped before publishing")
+
+        stopped.setattr(plans, "publish", stop)
+        with pytest.raises(RuntimeError):
+            merge_observation_deliveries(spark, str(tmp_path))
+    assert [r.value for r in merge_observation_deliveries(spark, str(tmp_path)).collect()] == [2]
+    assert read == [1, 1]
+    assert [r.value for r in merge_observation_deliveries(spark, str(tmp_path)).collect()] == [2]
+    assert read == [1, 1]
+
+
+def test_ingest_tells_rows_a_microsecond_apart(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    settings = jobs.StreamSettings(
+        source_dir=landing, checkpoint_dir=str(tmp_path / "c"), output_dir=str(tmp_path / "o"), max_files=1
+    )
+    row = rows_at(spark, ("20200101", "1", 5))
+    later = row.withColumn("loaded_at", F.timestamp_micros(F.unix_micros("loaded_at") + 1))
+    row.unionAll(later).unionAll(row).coalesce(1).write.parquet(landing)
+    assert jobs.ingest_stream(spark, settings).count() == 2
+    row.unionAll(later.withColumn("loaded_at", F.timestamp_micros(F.unix_micros("loaded_at") + 1))).coalesce(
+        1
+    ).write.mode("append").parquet(landing)
+    assert jobs.ingest_stream(spark, settings).count() == 3
 
 
 def test_ingest_drops_no_distinct_row_whatever_the_order(spark, tmp_path):

@@ -153,10 +153,6 @@ def test_wettest_days_two_phase_top_k(spark):
     assert got == [(i + 1, v, d) for i, (v, d) in enumerate(daily[:3])]
 
 
-def _current_rows(table: deliveries.CurrentTable):
-    return sorted(tuple(r) for r in table.current().collect())
-
-
 def test_delivery_merge_is_order_free_batch_free_and_idempotent(spark, tmp_path):
     rng = random.Random(11)
     rows = []
@@ -172,11 +168,13 @@ def test_delivery_merge_is_order_free_batch_free_and_idempotent(spark, tmp_path)
         labelled = raw_rows(spark, [rows[i] for i in order]).withColumn(
             "_b", (F.monotonically_increasing_id() % n_batches).cast("string")
         )
-        table = deliveries.CurrentTable(spark, str(tmp_path / name))
+        table = spark.createDataFrame([], deliveries.CURRENT)
         labels = [str(b) for b in range(n_batches)]
-        for label in labels + (labels if twice else []):
-            table.merge(labelled.where(F.col("_b") == label).drop("_b"), label)
-        return _current_rows(table)
+        for step, label in enumerate(labels + (labels if twice else [])):
+            merged = deliveries.merge_delivery(table, labelled.where(F.col("_b") == label).drop("_b"))
+            merged.write.parquet(str(tmp_path / f"{name}-{step}"))
+            table = spark.read.parquet(str(tmp_path / f"{name}-{step}"))
+        return sorted(tuple(r) for r in table.collect())
 
     shuffled = ids[:]
     rng.shuffle(shuffled)
@@ -185,26 +183,6 @@ def test_delivery_merge_is_order_free_batch_free_and_idempotent(spark, tmp_path)
     assert run("twice", shuffled, 3, twice=True) == expected
 
 
-def test_delivery_merge_restarts_after_an_uncommitted_write(spark, tmp_path):
-    rows = [("S1", "20200101", "PRCP", "1", 0), ("S1", "20200101", "PRCP", "2", 1),
-            ("S1", "20210101", "PRCP", "5", 0)]
-    raw = raw_rows(spark, rows)
-    root = str(tmp_path / "table")
-    table = deliveries.CurrentTable(spark, root)
-    table.merge(raw.where(F.col("value") == "1"), "a")
-    # A stop after writing version 2's data but before its commit record: the data
-    # folder exists, yet a new run must not see it and must redo the batch.
-    deliveries.latest_per_key(deliveries.typed_delivery(raw)).withColumn(
-        "year", F.year("obs_date")
-    ).write.partitionBy("year").parquet(f"{root}/version=00000002")
-    resumed = deliveries.CurrentTable(spark, root)
-    assert [r.value for r in resumed.current().collect()] == [1]
-    resumed.merge(raw.where(F.col("value") != "1"), "b")
-    resumed.merge(raw.where(F.col("value") != "1"), "b")
-    got = sorted((str(r.obs_date), r.value) for r in deliveries.CurrentTable(spark, root).current().collect())
-    assert got == [("2020-01-01", 2), ("2021-01-01", 5)]
-
-
 def test_element_helpers(spark):
     raw = raw_rows(spark, [("S1", "20200101", "TMIN", "1", 0), ("S1", "20200101", "WT01", "1", 0),
                            ("S1", "20200101", "TMAX", "2", 0)])

@@ -120,8 +120,7 @@ def test_positional_csv_keeps_leading_columns(spark, tmp_path):
 
 
 def test_quarantine_and_valid_rows_make_up_the_input(spark, odd):
-    quarantined = archive.quarantine_malformed_observations(spark, odd)
-    valid = archive.read_typed_table(spark, archive.job_path(spark, odd, "observations_valid"))
+    quarantined, valid = archive.split_observations(spark, odd)
     total = tables.observations(spark, odd).count()
     assert quarantined.count() + valid.count() == total
     assert quarantined.where(F.col("reason").isNull()).count() == 0
