@@ -30,7 +30,7 @@ UNMERGED = np.iinfo(np.int64).max
 PAIR = np.int64(1 << 32)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in vocabulary files: printable ones stand for
     themselves, the others take the letters from U+0100 on, in order."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -45,7 +45,7 @@ class BytePairCodec:
         spec = json.loads(tokenizer)
         vocab: dict[str, int] = spec["model"]["vocab"]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        letters = _byte_letters()
+        letters = byte_letters()
         byte_of = {letter: b for b, letter in enumerate(letters)}
         self.byte_ids = np.array([vocab[letter] for letter in letters], np.int64)
         keys = np.array([vocab[a] * int(PAIR) + vocab[b] for a, b in pairs], np.int64)

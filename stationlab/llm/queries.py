@@ -8,7 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.llm import bpe, exact, main_text, mixing, passages, quality, quartiles, secrets, simhash, token_files
+from stationlab.llm import (
+    alignment, bpe, exact, main_text, minhash, mixing, passages, quality, quartiles, resampling, secrets, simhash, token_files,
+)
 from stationlab.llm.staging import load, new_folder
 
 
@@ -118,3 +120,23 @@ def token_file_index(
 def quartile_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, and how it holds up when a quarter is replaced."""
     return quartiles.with_next_document(load(spark, data_dir, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words are distributed like those of the
+    benchmark texts; the weight, score and rank of every document."""
+    return resampling.resampled(
+        load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"), percent=25, least_words=20, seed=7
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary line up in every document."""
+    tokenizer = token_files.read_tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    pieces = token_files.read_model(tokenizer_dir, "piece_bpe_32k.model")
+    return alignment.with_link_counts(load(spark, data_dir, "documents"), tokenizer, pieces)
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return minhash.near_copies(load(spark, data_dir, "documents"), shingle_words=4, percent=80)

@@ -46,6 +46,12 @@ def read_tokenizer(folder: str | None, name: str) -> str:
         return file.read()
 
 
+def read_model(folder: str | None, name: str) -> bytes:
+    """The same for a tokenizer kept in a binary file."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer that drops white space, piece by piece.
 
