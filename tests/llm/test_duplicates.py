@@ -2,10 +2,12 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from stationlab.llm import exact, passages, simhash
+from stationlab.llm import exact, minhash, passages, simhash
 from stationlab.llm.perfect_hash import PerfectHash, as_words
 
 
@@ -131,6 +133,42 @@ def test_repeated_passages_match_search_of_all_windows(docs):
             assert r.kept is not None or hashlib.sha256(left).hexdigest() == r.words_sha256
 
 
+def test_blocks_of_sets_link_like_pairs(monkeypatch):
+    rng = np.random.default_rng(5)
+    base = rng.choice(1 << 40, 300, replace=False)
+
+    def block(n):
+        sets = [np.unique(rng.choice(base[: rng.choice((40, 60, 300))], 35)) for _ in range(n)]
+        nodes = rng.choice(10_000, n, replace=False)
+        return pa.table({"node": nodes, "root": nodes % 7, "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+    a, b = block(30), block(50)
+    want = set()
+    for x in a.to_pylist():
+        for y in b.to_pylist():
+            one, two = set(x["shingles"]), set(y["shingles"])
+            if x["root"] != y["root"] and 100 * len(one & two) >= 40 * len(one | two):
+                want.add((x["node"], y["root"]))
+    root = dict(zip(b.column("node").to_pylist(), b.column("root").to_pylist()))
+    for cells in (minhash.TABLE_CELLS, 100_000, 1):
+        monkeypatch.setattr(minhash, "TABLE_CELLS", cells)
+        found = minhash.block_links(a, b, 40).to_pylist()
+        assert len(want) > 20 and {(r["a"], root[r["b"]]) for r in found} == want and len(found) == len(want)
+    assert minhash.block_links(a[:0], b, 40).num_rows == 0
+
+
+def test_crowds_are_joined_by_all_their_links(spark):
+    # Texts made up for the test: a chain in which only neighbours are near copies.
+    words = [f"w{i}" for i in range(200)]
+    chain = [" ".join(words[4 * i : 4 * i + 80]) for i in range(30)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(chain)], "doc_id long, text string")
+    rows = minhash.sketches(docs, 4).withColumn("node", F.col("doc_id")).withColumn("n", F.col("n_shingles"))
+    sets = minhash.Sets(docs, rows.select("node", "key", "digest", "n", "bits"), 4, 80)
+    one_cell = rows.select("node", F.lit(1).alias("cell"))
+    found = {r.node: r.root for r in minhash.similar_links(sets, one_cell, crowd=5).collect()}
+    assert found == {i: 0 for i in range(1, 30)}
+
+
 def test_empty_tables(empty):
     for result in (
         simhash.near_copies(empty), exact.exact_copies(empty), passages.without_repeats(empty),
