@@ -14,9 +14,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stationlab.plans import archive, climate, deliveries, geo, rainfall, stations
+from stationlab.plans import archive, climate, daily_checks, deliveries, geo, rainfall, station_records, stations
 
-MODULES = (archive, climate, deliveries, geo, rainfall, stations)
+MODULES = (archive, climate, daily_checks, deliveries, geo, rainfall, station_records, stations)
 
 
 def jobs() -> dict:

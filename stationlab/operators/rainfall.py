@@ -75,7 +75,12 @@ def rainfall_station_points(rainfall: DataFrame, stations: DataFrame) -> DataFra
 
 
 def resolve_iso3(rainfall: DataFrame, iso_codes: DataFrame) -> DataFrame:
-    """Attach a three-letter map code: by exact country name, else by two-letter code.
+    """The rainfall rows with the three-letter map code of their country."""
+    return with_map_code(rainfall, iso_codes).select(*RAINFALL_COLUMNS, "iso3")
+
+
+def with_map_code(named: DataFrame, iso_codes: DataFrame) -> DataFrame:
+    """Rows of ``country_code, country_name`` with ``iso3``: by exact name, else by code.
 
     Each lookup keeps the smallest code per key, so a row never multiplies. The lookup
     is a fixed country list, small enough to broadcast.
@@ -89,12 +94,10 @@ def resolve_iso3(rainfall: DataFrame, iso_codes: DataFrame) -> DataFrame:
         .agg(F.min("iso3").alias("iso3_by_code"))
         .withColumnRenamed("code2", "country_code")
     )
-    joined = rainfall.join(F.broadcast(by_name), "country_name", "left").join(
+    joined = named.join(F.broadcast(by_name), "country_name", "left").join(
         F.broadcast(by_code), "country_code", "left"
     )
-    return joined.select(
-        *RAINFALL_COLUMNS, F.coalesce("iso3_by_name", "iso3_by_code").alias("iso3")
-    )
+    return joined.select(*named.columns, F.coalesce("iso3_by_name", "iso3_by_code").alias("iso3"))
 
 
 def choropleth_table(resolved: DataFrame, features: DataFrame, year: int | None = None) -> DataFrame:

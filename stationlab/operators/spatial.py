@@ -125,7 +125,7 @@ def stations_near_point(
     )
 
 
-def _offsets(reach: int, half: bool = False) -> Column:
+def cell_offsets(reach: int, half: bool = False) -> Column:
     """Cell offsets within ``reach`` in every axis as an array of structs; ``half``
     keeps one of each pair of opposite offsets (and drops the zero offset)."""
     rng = range(-reach, reach + 1)
@@ -140,7 +140,7 @@ def _with_xyz(df: DataFrame) -> DataFrame:
     return df.withColumn("x", x).withColumn("y", y).withColumn("z", z)
 
 
-def _cells(side: float) -> list[Column]:
+def grid_cells(side: float) -> list[Column]:
     return [F.floor(F.col(a) / F.lit(side)).cast("long").alias(f"c{a}") for a in ("x", "y", "z")]
 
 
@@ -163,8 +163,8 @@ def _search_level(todo: DataFrame, cand: DataFrame, side: float) -> DataFrame:
         F.col("rep").alias("q_id"),
         F.col("latitude").alias("q_lat"),
         F.col("longitude").alias("q_lon"),
-        *_cells(side),
-    ).select("*", F.inline(_offsets(1))).select(
+        *grid_cells(side),
+    ).select("*", F.inline(cell_offsets(1))).select(
         "q_id",
         "q_lat",
         "q_lon",
@@ -172,7 +172,7 @@ def _search_level(todo: DataFrame, cand: DataFrame, side: float) -> DataFrame:
         (F.col("cy") + F.col("dy")).alias("cy"),
         (F.col("cz") + F.col("dz")).alias("cz"),
     )
-    c = cand.select("rep", "latitude", "longitude", *_cells(side))
+    c = cand.select("rep", "latitude", "longitude", *grid_cells(side))
     pairs = q.join(c, ["cx", "cy", "cz"]).where(F.col("rep") != F.col("q_id"))
     d = haversine_km("q_lon", "q_lat", "longitude", "latitude")
     best = pairs.groupBy("q_id").agg(
@@ -249,9 +249,9 @@ def nearest_station_neighbor(
     lone = cand.where(F.col("k") == 1).drop("k")
 
     crowded_cells = (
-        cand.select(*_cells(start)).groupBy("cx", "cy", "cz").count().where(F.col("count") > crowd)
+        cand.select(*grid_cells(start)).groupBy("cx", "cy", "cz").count().where(F.col("count") > crowd)
     )
-    crowded = lone.select("*", *_cells(start)).join(
+    crowded = lone.select("*", *grid_cells(start)).join(
         crowded_cells.select("cx", "cy", "cz"), ["cx", "cy", "cz"], "left_semi"
     ).drop("cx", "cy", "cz").checkpoint()
 
@@ -380,7 +380,7 @@ def proximity_groups(
     )
     pos = (
         _with_xyz(pts.select("latitude", "longitude").distinct())
-        .select("latitude", "longitude", *_cells(side))
+        .select("latitude", "longitude", *grid_cells(side))
         .withColumn("node", cell_id)
         .checkpoint()
     )

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 NULL_MARKER = "\\N"
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "nullValue": NULL_MARKER,
     "timestampFormat": TIMESTAMP_FORMAT,
     "dateFormat": "yyyy-MM-dd",
@@ -37,7 +37,7 @@ def write_csv(
     compression: str | None = None,
 ) -> None:
     """Write a multi-part CSV. By default it fails when the path exists."""
-    writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("header", header)
+    writer = df.write.mode(mode).options(**CSV_OPTIONS).option("header", header)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -75,7 +75,7 @@ def read_csv(
     """Read back a CSV export with its schema and the export's null marker."""
     return (
         spark.read.schema(schema)
-        .options(**_CSV_OPTIONS)
+        .options(**CSV_OPTIONS)
         .option("header", header)
         .option("mode", "FAILFAST")
         .option("multiLine", True)  # quoted text may hold line breaks
