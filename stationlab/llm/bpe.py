@@ -3,7 +3,8 @@
 Texts are cut into words by the usual pattern for byte-level vocabularies, and new words
 are merged in batches. The symbols of all words lie in one flat array; a round looks every
 neighbouring pair up by binary search among the sorted pair keys of the merge table, and
-each word merges its pair of lowest rank, until no word has a pair left to merge.
+each word merges its pair of lowest rank, until no word has a pair left to merge. Words of
+thousands of letters, which would need as many rounds, are merged one by one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -25,7 +27,9 @@ WORDS = regex.compile(
 )
 UNEVEN_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
 BEFORE_SPACED_PIECE = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 600_000
+REMEMBERED = 600_000  # pieces of text whose ids a worker keeps, and their characters
+REMEMBERED_CHARS = 30_000_000
+LONG_WORD = 1_000  # bytes; a word this long would need a round for nearly every merge
 UNMERGED = np.iinfo(np.int64).max
 PAIR = np.int64(1 << 32)
 
@@ -56,11 +60,45 @@ class BytePairCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: text.encode() for text, i in self.special.items()}
         self.at_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.pairs: dict[int, tuple[int, int]] | None = None
+        self.size = 0
         self.first: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Token ids of one long word: its pairs wait in a heap by rank, then place."""
+        if self.pairs is None:
+            self.pairs = dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.merged.tolist())))
+        symbols = self.byte_ids[np.frombuffer(word, np.uint8)].tolist()
+        before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+        waiting: list[tuple[int, int, int]] = []
+
+        def consider(i: int) -> None:
+            if i >= 0 and after[i] < len(symbols):
+                pair = symbols[i] * int(PAIR) + symbols[after[i]]
+                if pair in self.pairs:
+                    heappush(waiting, (self.pairs[pair][0], i, pair))
+
+        for i in range(len(symbols)):
+            consider(i)
+        while waiting:
+            _, i, pair = heappop(waiting)
+            j = after[i]
+            if symbols[i] < 0 or j >= len(symbols) or symbols[i] * int(PAIR) + symbols[j] != pair:
+                continue  # one of the two has been merged since
+            symbols[i], symbols[j] = self.pairs[pair][1], -1
+            after[i] = after[j]
+            if after[i] < len(symbols):
+                before[after[i]] = i
+            consider(before[i])
+            consider(i)
+        return np.array([s for s in symbols if s >= 0], np.int64)
+
     def merge(self, words: list[bytes]) -> list[np.ndarray]:
         """Token ids of each word."""
+        if any(len(w) > LONG_WORD for w in words):
+            short = iter(self.merge([w for w in words if len(w) <= LONG_WORD]))
+            return [self.merge_long(w) if len(w) > LONG_WORD else next(short) for w in words]
         symbols = self.byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         done = []
@@ -95,6 +133,7 @@ class BytePairCodec:
         cut = [WORDS.findall(lead + p) for p in pieces]
         words = list(dict.fromkeys(chain.from_iterable(cut)))
         ids = {w: i.astype("<i4").tobytes() for w, i in zip(words, self.merge([w.encode() for w in words]))}
+        self.size += sum(map(len, pieces))
         known.update((p, b"".join(map(ids.__getitem__, ws))) for p, ws in zip(pieces, cut))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -102,9 +141,10 @@ class BytePairCodec:
 
         No word crosses a lone space between other characters except by starting with it,
         so texts are cut there, and the ids of a piece are looked up while remembered."""
-        if len(self.first) + len(self.spaced) > REMEMBERED:
+        if len(self.first) + len(self.spaced) > REMEMBERED or self.size > REMEMBERED_CHARS:
             self.first.clear()
             self.spaced.clear()
+            self.size = 0
         split = []
         for text in texts:
             for part in self.at_special.split(text) if self.special else [text]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,8 +111,13 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, the one with the largest doc_id.
-    Rows without doc_id stay; of rows that repeat a doc_id one stays."""
-    gone = exact_copies(docs).where("doc_id < keep_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
-    return named.unionByName(kept.where("doc_id IS NULL")).select(docs.columns)
+    Rows without doc_id stay. A row goes by its doc_id and text together, so different texts
+    that share a doc_id don't take one another along."""
+    gone = exact_copies(docs).where("doc_id < keep_id").select(
+        F.col("doc_id").alias("gone_id"), F.lower(F.hex("digest")).alias("gone_text")
+    )
+    lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", F.sha2(lowered, 256).alias("digest"))
+    left = rows.join(gone.distinct(), (F.col("doc_id") == F.col("gone_id")) & (F.col("digest") == F.col("gone_text")), "left_anti")
+    named = left.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "digest"])
+    return named.unionByName(left.where("doc_id IS NULL")).select("doc.*")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from stationlab.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
-BREAK = r"[\x20\x09-\x0D]+"
 SLICE_ROWS = 50_000
 
 
@@ -152,11 +151,11 @@ def mix_shares(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row each time a document
-    is served. One that is cut short keeps its first words, joined by single spaces. Texts
-    without words have nothing to give and stay out. Rows that share a doc_id are taken for
-    one document; those without one are identified by their text."""
-    identity = F.coalesce(F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
-    keyed = docs.select(F.coalesce(identity, F.lit("")).alias("key"), F.struct("*").alias("doc"))
+    is served. Texts stay whole: of the one in service when its source ends, at least half of
+    its words must be due, else it is left out. Texts without words have nothing to give and
+    stay out. Rows that share both doc_id and text are taken for one document."""
+    identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
+    keyed = docs.select(identity.alias("key"), F.struct("*").alias("doc"))
     rows = staged(
         keyed.select(
             "key",
@@ -169,10 +168,5 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         "sizes",
     )
     _, stream = mixed_stream(rows.drop("key"), **options)
-    served = rows.select("row", "key").join(stream.select("row", "size", "words"), "row")
-    text = F.col("doc.text")
-    all_words = F.split(F.regexp_replace(text, f"^{BREAK}", ""), BREAK)
-    first_words = F.array_join(F.slice(all_words, 1, F.col("words").cast("int")), " ")
-    given = F.when(F.col("words") < F.col("size"), first_words).otherwise(text)
-    whole = keyed.dropDuplicates(["key"]).join(served, "key")
-    return whole.select(F.col("doc").withField("text", given).alias("doc")).select("doc.*")
+    served = rows.select("row", "key").join(stream.where("words * 2 >= size").select("row"), "row")
+    return keyed.dropDuplicates(["key"]).join(served, "key").select("doc.*")

@@ -55,7 +55,10 @@ def _around(rng: random.Random, shapes: tuple[str, ...] = AROUND) -> str:
 
 
 def _article(rng: random.Random, bare: bool) -> str:
-    parts = [f"<h1>{_sentence(rng, rng.randint(1, 10))}</h1>"] if rng.random() < 0.8 else []
+    parts = []
+    if rng.random() < 0.8:
+        headline = f"<h1>{_sentence(rng, rng.randint(1, 10))}</h1>"
+        parts.append(headline if bare or rng.random() < 0.7 else f"<header>{headline}</header>")
     for _ in range(int(rng.expovariate(rng.choice((0.1, 1)))) + 1):
         text = " ".join(_sentence(rng, rng.randint(1, 18)) for _ in range(int(rng.expovariate(rng.choice((0.3, 2)))) + 1))
         tag = rng.choices(("p", "h2", "blockquote", "li", "pre", "td"), (30, 3, 1, 2, 1, 1))[0]

@@ -30,6 +30,7 @@ from stationlab.llm.staging import staged
 
 PHRASE = 16
 SHARD_PHRASES = 2_000
+SHARD_BYTES = 16_000_000
 LAST = (1 << 63) - 1
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -98,15 +99,16 @@ def _survey(rows: DataFrame, window: int) -> DataFrame:
 def _shards(rows: Iterator[tuple]) -> Iterator[tuple[ahocorasick.Automaton, list]]:
     """Documents in groups with an automaton of the group's recurring phrases. Words are
     handled as one character per byte, between single spaces."""
-    automaton, members = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
+    automaton, members, size = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [], 0
     for key, words, at in rows:
         for i in at:
             automaton.add_word(" " + b" ".join(words[i : i + PHRASE]).decode("latin-1") + " ")
         members.append((key, words))
-        if len(automaton) >= SHARD_PHRASES:
+        size += sum(map(len, words))
+        if len(automaton) >= SHARD_PHRASES or size >= SHARD_BYTES:
             automaton.make_automaton()
             yield automaton, members
-            automaton, members = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), []
+            automaton, members, size = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), [], 0
     if members:
         automaton.make_automaton()
         yield automaton, members

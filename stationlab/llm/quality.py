@@ -163,13 +163,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, rows: int = 3000, chunks_each: int = 16, updates: int = 800
+    docs: DataFrame, labels: DataFrame, rows: int = 3000, updates: int = 800
 ) -> ByteNetwork:
     """A network fitted to ``labels`` of ``doc_id, quality`` outside the held-out fold.
 
-    Learns from ``rows`` labelled documents, picked by a hash of doc_id, and from up to
-    ``chunks_each`` chunks spread over each whole text; both bounds keep the sample small on
-    the machine that trains. Without any labelled row the network is untrained."""
+    Learns from the whole texts of ``rows`` labelled documents, picked by a hash of doc_id; the
+    bound keeps the sample small on the machine that trains. Without any labelled row the
+    network is untrained."""
     picked = (
         labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
         .where(~held_out(F.col("doc_id")))
@@ -179,28 +179,16 @@ def train(
         .limit(rows)
     )
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for text in batch.column(2):
-                own = chunks(text.as_py() or b"")
-                at = np.linspace(0, len(own) - 1, min(len(own), chunks_each)).astype(int)
-                found.append(own[at].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.binary())], ["id", "quality", "chunks"]
-            )
-
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     sample = (
         texts.join(F.broadcast(picked), F.col("doc_id") == F.col("id"))
         .select(F.col("id").cast("long"), "quality", "text")
-        .mapInArrow(spread, "id long, quality double, chunks binary")
         .dropDuplicates(["id"])
         .toPandas()
         .sort_values("id")
     )
     network = ByteNetwork()
-    parts = [np.frombuffer(c, np.uint8).reshape(-1, CHUNK) for c in sample["chunks"]]
+    parts = [chunks(bytes(text or b"")) for text in sample["text"]]
     network.fit(parts, sample["quality"].to_numpy(float), updates)
     return network
 

@@ -33,7 +33,8 @@ from tokenizers import Tokenizer
 from stationlab.llm.staging import in_id_order
 
 ROWS_PER_PART = 5_000
-REMEMBERED = 1_000_000  # pieces of text whose ids a worker keeps
+REMEMBERED = 1_000_000  # pieces of text whose ids a worker keeps, and their characters
+REMEMBERED_CHARS = 50_000_000
 MARK = "\x01"  # parts pieces of text; texts that hold it are encoded without
 NO_ID = -(1 << 63)  # written for a document without doc_id
 PART = "part string, part_no long, documents long, ids long"
@@ -65,6 +66,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.width = np.dtype(width)
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.mark = self._ids(MARK)
 
     def _ids(self, text: str) -> np.ndarray:
@@ -82,13 +84,15 @@ class PieceEncoder:
         self.known.update((p, together[a:b]) for p, a, b in zip(pieces, begins, ends, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         for text in texts:
+            if len(self.known) > REMEMBERED or self.size > REMEMBERED_CHARS:
+                self.known.clear()
+                self.size = 0
             pieces = text.replace("\n", " ").split(" ")
             new = list(set(pieces).difference(self.known))
             if new:
                 self._learn(new, MARK in text)
+                self.size += sum(map(len, new))
             yield b"".join(map(self.known.__getitem__, pieces))
 
 

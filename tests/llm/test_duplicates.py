@@ -114,6 +114,14 @@ def test_dropping_copies_keeps_one_of_each(docs):
     assert sorted(i for i, _ in pairs_of(near) if i is not None) == sorted(groups)
 
 
+def test_different_texts_that_share_an_id_stay(spark):
+    rows = [(1, "one text"), (1, "another"), (2, "another"), (2, "a third"), (2, "a third"), (None, "x")]
+    left = exact.drop_exact_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, left.collect())) == sorted(
+        f"Row(doc_id={i}, text={t!r})" for i, t in ((1, "one text"), (2, "another"), (2, "a third"), (None, "x"))
+    )
+
+
 def test_repeated_passages_match_search_of_all_windows(docs):
     window = 20
     given = {i: (t or "").encode().split() for i, t in pairs_of(docs) if i is not None}

@@ -102,3 +102,11 @@ def test_text_without_an_element_is_judged_like_any_other():
         (f'<body><a href="/">Home</a> <a href="/b">News</a> <a href="/c">Map</a><hr>{one}<p>{two}', [one, two]),
     ):
         assert main_text.extract([source], model) == ["\n".join(want)]
+
+
+def test_a_headline_in_the_header_of_an_article_stays():
+    text = "The river rose again in spring, and the mill stood still. Nobody had seen so much water since the flood."
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+    article = f"<article><header><h1>The mill</h1></header><p>{text}</p></article>"
+    source = f"<body>{menu}{article}<footer><p>Example</p></footer></body>"
+    assert main_text.extract([source], main_text.train()) == [f"The mill\n{text}"]
