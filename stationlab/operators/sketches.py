@@ -50,3 +50,34 @@ def approx_stations_per_country_year(raw: DataFrame, rsd: float = 0.01) -> DataF
     return rows.groupBy("country_code", "year").agg(
         F.approx_count_distinct("station_id", rsd).cast("double").alias("stations_est")
     )
+
+
+def station_sketches(raw: DataFrame, lg_k: int = 14) -> DataFrame:
+    """``country_code, year, stations``: a mergeable sketch of the stations that reported in
+    each valid-date year (standard error about 0.8% at ``lg_k`` 14, exact for a few hundred).
+
+    Station-years are made distinct first: that is a plain hash aggregate, and what is left to
+    sketch is smaller than the rows by the days and elements of a year."""
+    reported = raw.select(
+        country_code("station_id").alias("country_code"), obs_year("obs_date").alias("year"), "station_id"
+    ).where(F.col("year").isNotNull())
+    return reported.distinct().groupBy("country_code", "year").agg(
+        F.hll_sketch_agg("station_id", lg_k).alias("stations")
+    )
+
+
+def merged_sketches(sketches: DataFrame) -> DataFrame:
+    """One sketch per country and year from several; merging one twice changes nothing."""
+    return sketches.groupBy("country_code", "year").agg(F.hll_union_agg("stations").alias("stations"))
+
+
+def stations_in_spans(sketches: DataFrame, spans: Sequence[tuple[int, int]]) -> DataFrame:
+    """``country_code, first_year, last_year, stations_est``: distinct stations that reported in
+    each span of years, for countries with any."""
+    listed = F.array(*(F.struct(F.lit(a).alias("first_year"), F.lit(b).alias("last_year")) for a, b in spans))
+    within = F.filter(listed, lambda s: F.col("year").between(s["first_year"], s["last_year"]))
+    return (
+        sketches.select("country_code", "stations", F.inline(within))
+        .groupBy("country_code", "first_year", "last_year")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("stations_est"))
+    )

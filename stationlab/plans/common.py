@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.stations import enrich_stations
+from stationlab.schemas import RAW_OBSERVATIONS
 from stationlab.sources import files, fixed_width, sinks, tables
 from stationlab.workspace import output_path
 
+FILES = "path string, bytes long, modified_at timestamp"
+
 
 def countries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fixed_width.parse_countries(tables.country_lines(spark, data_dir))
@@ -57,6 +60,16 @@ def input_state(spark: SparkSession, data_dir: str, *names: str) -> str:
     return f"{found.n}:{found.checksum}"
 
 
+def landed_since(spark: SparkSession, landed: DataFrame, run: str) -> DataFrame:
+    """Rows of the observation files in ``landed`` that are not among those that the run in
+    folder ``run`` listed under ``files``."""
+    before = spark.read.schema(FILES).parquet(f"{run}/files")
+    new = [r.path for r in landed.join(before, landed.columns, "left_anti").collect()]
+    if not new:
+        return spark.createDataFrame([], RAW_OBSERVATIONS)
+    return spark.read.schema(RAW_OBSERVATIONS).parquet(*new)
+
+
 def export_single_csv(
     spark: SparkSession,
     df: DataFrame,

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.deliveries import CURRENT, merge_delivery
-from stationlab.plans.common import input_state, job_path, run_path
-from stationlab.schemas import RAW_OBSERVATIONS
+from stationlab.plans.common import input_state, job_path, landed_since, run_path
 from stationlab.sources import files, tables
 from stationlab.workspace import last_published, publish
 
 NAME = "current_observations"
-FILES = "path string, bytes long, modified_at timestamp"
 
 
 def _rows(spark: SparkSession, path: str) -> DataFrame:
@@ -32,10 +30,7 @@ def merge_observation_deliveries(spark: SparkSession, data_dir: str) -> DataFram
         return _rows(spark, last.path)
     landed = files.list_files(spark, tables.table_path(data_dir, "observations"))
     if last:
-        merged_before = spark.read.schema(FILES).parquet(f"{last.path}/files")
-        current = _rows(spark, last.path)
-        new = [r.path for r in landed.join(merged_before, landed.columns, "left_anti").collect()]
-        delivery = spark.read.schema(RAW_OBSERVATIONS).parquet(*new) if new else spark.createDataFrame([], RAW_OBSERVATIONS)
+        current, delivery = _rows(spark, last.path), landed_since(spark, landed, last.path)
     else:
         current, delivery = spark.createDataFrame([], CURRENT), tables.observations(spark, data_dir)
     path = run_path(spark, data_dir, NAME)

@@ -7,11 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from stationlab.plans import archive, climate, daily_checks, deliveries, geo, rainfall, station_records, stations
+from stationlab.plans import archive, climate, daily_checks, deliveries, geo, rainfall, station_records, station_sketches, stations
 from tests.compare import assert_same
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "stationlab" / "plans" / "sql"
-MODULES = (archive, climate, daily_checks, deliveries, geo, rainfall, station_records, stations)
+MODULES = (archive, climate, daily_checks, deliveries, geo, rainfall, station_records, station_sketches, stations)
 
 
 def job(name: str):

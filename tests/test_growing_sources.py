@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators import deliveries, rainfall
+from stationlab.operators import deliveries, rainfall, sketches
 from stationlab.plans import deliveries as plans
+from stationlab.plans import station_sketches
 from stationlab.plans.deliveries import merge_observation_deliveries
 from stationlab.sources import sinks
 from stationlab.streaming import jobs
@@ -63,6 +64,37 @@ def test_merge_reads_only_new_files_and_survives_a_stop(spark, tmp_path, monkeyp
     assert read == [1, 1]
 
 
+def test_sketches_take_in_only_new_files(spark, tmp_path, monkeypatch):
+    source = f"{tmp_path}/observations.parquet"
+    read = []
+    sketch = sketches.station_sketches
+    monkeypatch.setattr(station_sketches, "station_sketches", lambda d: read.append(d.count()) or sketch(d))
+
+    def land(*stations):
+        rows = rows_at(spark, ("20000101", "1", 5), ("20010101", "1", 5))
+        each = F.explode(F.array(*map(F.lit, stations)))
+        rows.withColumn("station_id", each).write.mode("append").parquet(source)
+
+    def found():
+        table = station_sketches.station_sketches_by_year(spark, str(tmp_path), [(2000, 2001), (2001, 2010), (1990, 1999)])
+        return {(r.country_code, r.first_year): r.stations_est for r in table.collect()}
+
+    land("NZ1", "NZ2", "US1")
+    assert found() == {("NZ", 2000): 2, ("NZ", 2001): 2, ("US", 2000): 1, ("US", 2001): 1}
+    land("NZ2", "NZ3")
+    assert found() == found() == {("NZ", 2000): 3, ("NZ", 2001): 3, ("US", 2000): 1, ("US", 2001): 1}
+    assert read == [6, 4]
+
+
+def test_sketches_of_many_stations_are_close(spark):
+    stations = spark.range(60_000).select(
+        F.concat(F.lit("NZ"), F.col("id") % 40_000).alias("station_id"),
+        F.concat(F.lit(1990) + F.col("id") % 7, F.lit("0101")).alias("obs_date"),
+    )
+    (row,) = sketches.stations_in_spans(sketches.station_sketches(stations), [(1990, 1999)]).collect()
+    assert abs(row.stations_est - 40_000) < 1200
+
+
 def test_ingest_tells_rows_a_microsecond_apart(spark, tmp_path):
     landing = str(tmp_path / "landing")
     settings = jobs.StreamSettings(
