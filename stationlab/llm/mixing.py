@@ -2,10 +2,12 @@
 
 Every source is a queue of its documents in a shuffled order. Serving a queue costs
 virtual time: a document finishes at the source's words served so far, divided by the
-source's target. Sorting all documents by finish time interleaves the sources in
-proportion to their targets, and cutting the sorted stream at the total budget ends every
-source at its target. A source whose target exceeds its words is served again from the
-start; the document in service at the cut gives only its first words.
+source's target. Sorting everything by finish time interleaves the sources in proportion
+to their targets, and cutting the sorted stream at the total budget is what ends each of
+them near its target. A source whose target exceeds its words is served again from the start.
+
+Long documents are served in parts, each at most a ten-thousandth of its source's words, so
+that none holds up its source and the cut falls within a part of every target.
 """
 
 from __future__ import annotations
@@ -20,6 +22,8 @@ from stationlab.llm.staging import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_ROWS = 50_000
+STREAM_ROWS = 500_000
+PARTS = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -64,26 +68,21 @@ def source_targets(
     return levels.select("queue", "source", "source_size", target.alias("target"))
 
 
-def served_before(
-    rows: DataFrame, amount: str, position: Column, order: list, queue: list[str], slices: int
-) -> DataFrame:
+def served_before(rows: DataFrame, amount: str, order: list, queue: list[str]) -> DataFrame:
     """``rows`` with ``before``: the sum of ``amount`` over the rows that come earlier in
-    the same queue. ``position``, from 0 to 1 and rising with ``order``, deals each queue to
-    slices; slice totals give every slice its base, so no task sees a whole queue."""
-    cut = rows.withColumn(
-        "slice", F.least(F.floor(position * slices), F.lit(slices - 1)).cast("int")
-    )
+    the same queue. ``slice`` numbers ranges of ``order``; the totals of the slices give each
+    its base, so no task sees a whole queue."""
     keys = [*queue, "slice"]
     earlier = Window.partitionBy(*queue).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     bases = (
-        cut.groupBy(*keys)
+        rows.groupBy(*keys)
         .agg(F.sum(amount).alias("total"))
         .select(*keys, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("base"))
     )
     within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = F.sum(amount).over(within) - F.col(amount)
     return (
-        cut.withColumn("running", running)
+        rows.withColumn("running", running)
         .join(bases, keys)
         .withColumn("before", F.col("base") + F.col("running"))
         .drop("slice", "running", "base")
@@ -94,32 +93,36 @@ def mixed_stream(
     rows: DataFrame, weights: Sequence[int] = (5, 2, 1), share: float = 1.5, most: float = 2.0
 ) -> tuple[DataFrame, DataFrame]:
     """The targets per source, and the mixed stream for ``rows`` of ``row, doc_id, source,
-    size``: one line for each time a document is served, with its ``finish`` time, the
-    ``words`` it gives and its ``offset`` in the stream."""
-    slices = max(1, math.ceil(rows.count() / SLICE_ROWS))
+    size``: one line for each part of a document served, with the ``round`` in which its source
+    is served, its ``finish`` time, the ``words`` it gives and its ``offset`` in the stream."""
+    n = rows.count()
     targets = staged(source_targets(rows, weights, share, most), "targets")
-    due = F.ceil("target")
+    totals = targets.agg(F.count("*").alias("sources"), F.floor(F.sum("target") + 0.5).alias("budget")).first()
+    slices = max(1, math.ceil(n / SLICE_ROWS))
+    turn = F.xxhash64(F.lit("mix"), "doc_id")
     shuffled = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).select(
-        "row", "doc_id", "size", "queue", "source_size", due.alias("due"),
-        F.xxhash64(F.lit("mix"), "doc_id").alias("turn"),
+        "row", "size", "queue", "source_size", "target", turn.alias("turn"),
+        F.least(F.floor((turn / F.lit(2.0**64) + 0.5) * slices), F.lit(slices - 1)).cast("int").alias("slice"),
     )
-    queued = served_before(
-        shuffled, "size", F.col("turn") / F.lit(2.0**64) + 0.5, ["turn", "size", "row"], ["queue"], slices
-    )
-    rounds = F.sequence(F.lit(0), F.lit(math.ceil(most) - 1))
+    queued = served_before(shuffled.where("size > 0"), "size", ["turn", "size", "row"], ["queue"])
+
+    rounds = math.ceil(most)
+    part = F.ceil(F.col("source_size") / PARTS)
+    due = F.least("size", F.floor(F.col("size") * F.lit(float(most))) - F.col("round") * F.col("size"))
     served = (
-        queued.withColumn("round", F.explode(rounds))
-        .withColumn("start", F.col("before") + F.col("round") * F.col("source_size"))
-        .withColumn("words", F.least("size", F.col("due") - F.col("start")))
-        .where("words > 0")
-        .withColumn("finish", (F.col("start") + F.col("words")) / F.col("due"))
-        .select("row", "doc_id", "size", "queue", "round", "words", "finish")
-    )
-    ordered = served_before(
-        served, "words", F.col("finish"), ["finish", "queue", "row", "round"], [], slices
+        queued.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))
+        .withColumns({"part": part, "due": due})
+        .where("due > 0")
+        .withColumn("from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("due") - 1, F.col("part"))))
+        .withColumn("words", F.least("part", F.col("due") - F.col("from")))
+        .withColumn("served", F.col("before") + F.col("round") * F.col("source_size") + F.col("from") + F.col("words"))
+        .select("row", "size", "queue", "round", "words", "served", (F.col("served") / F.col("target")).alias("finish"))
     )
-    budget = targets.agg(F.floor(F.sum("target") + 0.5)).first()[0] or 0
-    cut = ordered.withColumn("words", F.least("words", F.lit(budget) - F.col("before")))
+    order = ["finish", "queue", "served"]
+    tasks = math.ceil(rounds * (n + totals.sources * PARTS) / STREAM_ROWS) or 1
+    ranges = served.repartitionByRange(tasks, *order).withColumn("slice", F.spark_partition_id())
+    stream = served_before(staged(ranges, "stream"), "words", order, [])
+    cut = stream.withColumn("words", F.least("words", F.lit(totals.budget or 0) - F.col("before")))
     return targets, cut.where("words > 0").withColumnRenamed("before", "offset")
 
 
@@ -151,8 +154,8 @@ def mix_shares(docs: DataFrame, **options) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: one row each time a document
-    is served. Texts stay whole: of the one in service when its source ends, at least half of
-    its words must be due, else it is left out. Texts without words have nothing to give and
+    is served. Texts stay whole: of the one in service when the stream ends, at least half of
+    its words must have been served, else it is left out. Texts without words have nothing to give and
     stay out. Rows that share both doc_id and text are taken for one document."""
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.sha2(F.col("text").cast("binary"), 256))
     keyed = docs.select(identity.alias("key"), F.struct("*").alias("doc"))
@@ -168,5 +171,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         "sizes",
     )
     _, stream = mixed_stream(rows.drop("key"), **options)
-    served = rows.select("row", "key").join(stream.where("words * 2 >= size").select("row"), "row")
+    servings = stream.groupBy("row", "round", "size").agg(F.sum("words").alias("words")).where("words * 2 >= size")
+    served = rows.select("row", "key").join(servings.select("row"), "row")
     return keyed.dropDuplicates(["key"]).join(served, "key").select("doc.*")
