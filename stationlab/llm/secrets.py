@@ -26,7 +26,10 @@ ASSIGN = (
 ASSIGNED_LENGTH = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+SECRET = f"{ASSIGN}|{ACCESS}|{HEX}"
+# A run of the characters of both base64 alphabets, if it keeps to the one with + and /;
+# otherwise, as in the path of an address, what stands between those two.
+TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/]{20,}+(?![_-])|[A-Za-z0-9_-]{20,}"
 
 # Encodings from the narrowest alphabet to the widest; a token has the first that fits.
 ENCODINGS = {
@@ -46,34 +49,61 @@ P_STEPS = 20  # to each power of ten
 KINDS = ("assign", "access", "hex", "random")
 
 
+def _bound(value: Column, term: Callable[[Column], Column]) -> Column:
+    """``term`` of a value that is worked out once, however often the term uses it."""
+    return F.transform(F.array(value), term)[0]
+
+
+def _running(lengths: Column) -> Column:
+    """Running sums of an array. Each step adds the sums that end 1, 2, 4, ... places before,
+    so even very long arrays take few steps."""
+
+    def step(sums: Column, k: Column) -> Column:
+        shifted = F.concat(F.array_repeat(F.lit(0), F.pow(F.lit(2), k).cast("int")), sums)
+        return F.zip_with(sums, F.slice(shifted, F.lit(1), F.size(sums)), lambda a, b: a + b)
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(lengths).cast("double"))).cast("int"))
+    return F.aggregate(steps, lengths, step)
+
+
 def _spans(text: Column, pattern: str, order: int) -> Column:
     """Leftmost non-overlapping matches as ``start, end, kind, hit``, in code points. The
     pieces between matches give their positions."""
-    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    start = F.struct(
-        F.lit(0).alias("at"),
-        F.array().cast("array<struct<start:int,end:int,kind:int,hit:string>>").alias("found"),
-    )
 
-    def step(seen: Column, piece: Column) -> Column:
-        begin = seen["at"] + F.char_length(piece["gap"])
-        end = begin + F.char_length(piece["hit"])
-        span = F.struct(
-            begin.alias("start"), end.alias("end"), F.lit(order).alias("kind"), piece["hit"].alias("hit")
+    def placed(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits))
+        ends = _running(F.zip_with(gaps, hits, lambda gap, hit: F.char_length(gap) + F.char_length(hit)))
+        return F.zip_with(
+            hits,
+            ends,
+            lambda hit, end: F.struct(
+                (end - F.char_length(hit)).alias("start"), end.alias("end"), F.lit(order).alias("kind"), hit.alias("hit")
+            ),
         )
-        return F.struct(end.alias("at"), F.array_append(seen["found"], span).alias("found"))
 
-    pieces = F.arrays_zip(
-        F.slice(F.split(text, pattern, -1), 1, F.size(hits)).alias("gap"), hits.alias("hit")
-    )
-    return F.when(F.size(hits) > 0, F.aggregate(pieces, start, step, lambda seen: seen["found"])).otherwise(
-        start["found"]
-    )
+    none = F.array().cast("array<struct<start:int,end:int,kind:int,hit:string>>")
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _bound(hits, lambda hits: F.when(F.size(hits) > 0, placed(hits)).otherwise(none))
 
 
-def _bound(value: Column, term: Callable[[Column], Column]) -> Column:
-    """``term`` of a value that is worked out once, however often the term uses it."""
-    return F.transform(F.array(value), term)[0]
+def _long_enough(hit: Column) -> Column:
+    return F.char_length(F.regexp_extract(hit, ASSIGN, 2)) >= ASSIGNED_LENGTH
+
+
+def _blanked(text: Column) -> Column:
+    """The text with blanks in place of what the fixed patterns find."""
+
+    def blanked(hits: Column) -> Column:
+        blank = lambda hit: F.when(
+            ~hit.rlike(ASSIGN) | _long_enough(hit), F.repeat(F.lit(" "), F.char_length(hit))
+        ).otherwise(hit)
+        pieces = F.zip_with(
+            F.split(text, SECRET, -1), hits, lambda gap, hit: F.concat(gap, F.coalesce(blank(hit), F.lit("")))
+        )
+        return F.array_join(pieces, "")
+
+    hits = F.regexp_extract_all(text, F.lit(SECRET), F.lit(0))
+    return _bound(hits, lambda hits: F.when(F.size(hits) > 0, blanked(hits)).otherwise(text))
 
 
 def _rarity(z: Column) -> Column:
@@ -192,26 +222,19 @@ def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     Null and empty texts have no spans; repeated rows get the same. A random-looking token
     is added only where no fixed pattern found anything."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    assigned = F.filter(
-        _spans(text, ASSIGN, 0),
-        lambda s: F.char_length(F.regexp_extract(s["hit"], ASSIGN, 2)) >= ASSIGNED_LENGTH,
-    )
+    assigned = F.filter(_spans(text, ASSIGN, 0), lambda s: _long_enough(s["hit"]))
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
         F.concat(assigned, _spans(text, ACCESS, 1), _spans(text, HEX, 2)).alias("base"),
-        _spans(text, TOKEN, 3).alias("tokens"),
-    )
-    free = F.filter(
-        "tokens",
-        lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])),
+        _bound(_blanked(text), lambda rest: _spans(rest, TOKEN, 3)).alias("tokens"),
     )
     rows = staged(
         found.select(
             "row",
             "doc_id",
             F.transform("base", lambda b: F.struct(b["start"], b["end"], b["kind"])).alias("base"),
-            F.filter(F.transform(free, _tested), lambda t: t["p"].isNotNull()).alias("tested"),
+            F.filter(F.transform("tokens", _tested), lambda t: t["p"].isNotNull()).alias("tested"),
         ),
         "secrets",
     )
