@@ -226,15 +226,17 @@ def secret_spans(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     found = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
+        text.alias("text"),
         F.concat(assigned, _spans(text, ACCESS, 1), _spans(text, HEX, 2)).alias("base"),
-        _bound(_blanked(text), lambda rest: _spans(rest, TOKEN, 3)).alias("tokens"),
     )
+    rest = F.when(F.size("base") > 0, _blanked(F.col("text"))).otherwise(F.col("text"))
+    tokens = _bound(rest, lambda rest: _spans(rest, TOKEN, 3))
     rows = staged(
         found.select(
             "row",
             "doc_id",
             F.transform("base", lambda b: F.struct(b["start"], b["end"], b["kind"])).alias("base"),
-            F.filter(F.transform("tokens", _tested), lambda t: t["p"].isNotNull()).alias("tested"),
+            F.filter(F.transform(tokens, _tested), lambda t: t["p"].isNotNull()).alias("tested"),
         ),
         "secrets",
     )
