@@ -20,7 +20,7 @@ from stationlab.llm.boosting import BoostedTrees
 from stationlab.llm.page_layouts import example_page
 from stationlab.llm.page_tree import LOOSE, Page, describe, read_page
 
-TRAINING_PAGES = 250
+TRAINING_PAGES = 600
 
 
 def train(pages: int = TRAINING_PAGES, seed: int = 0) -> BoostedTrees:

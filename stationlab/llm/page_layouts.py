@@ -28,6 +28,7 @@ AROUND = (
     '<section class="comments"><h2>#</h2>%</section>', '<div id="comments">%</div>',
     '<ol class="comment-list"><li><p>###</p></li><li><p>##</p></li></ol>',
 )
+LINK_LISTS = 0.3  # how many articles hold a list of links, such as their sources
 AROUND_BARE = ("<hr>@<hr>", "<hr>@#<hr>")  # only for the body itself
 
 
@@ -36,14 +37,16 @@ def _sentence(rng: random.Random, words: int) -> str:
     return " ".join(w + "," * (rng.random() < 0.08) for w in made) + rng.choice("...!?") * (rng.random() < 0.9)
 
 
+def _links(rng: random.Random, tag: str) -> str:
+    """Links of a few words, each in an element of its own."""
+    return "".join(f'<{tag}><a href="/">{_sentence(rng, rng.randint(1, 4))}</a></{tag}>' for _ in range(rng.randint(2, 12)))
+
+
 def _around(rng: random.Random, shapes: tuple[str, ...] = AROUND) -> str:
     filled = []
     for c in rng.choice(shapes):
         if c == "@":
-            tag = rng.choice(("li", "li", "span"))
-            c = "".join(
-                f'<{tag}><a href="/">{_sentence(rng, rng.randint(1, 4))}</a></{tag}>' for _ in range(rng.randint(2, 12))
-            )
+            c = _links(rng, rng.choice(("li", "li", "span")))
         elif c == "#":
             c = _sentence(rng, rng.randint(1, 20)) + " "
         elif c == "%":
@@ -67,6 +70,9 @@ def _article(rng: random.Random, bare: bool) -> str:
             parts.append(text + rng.choice(("", "<hr>", "<br><br>")))
         else:
             parts.append(shape.get(tag, f"<{tag}>{{0}}</{tag}>").format(text))
+    if not bare and rng.random() < LINK_LISTS:
+        links = rng.choice(("<ul>{}</ul>", "<ol>{}</ol>")).format(_links(rng, "li"))
+        parts.insert(rng.randint(min(2, len(parts)), len(parts)), links)
     return "".join(parts)
 
 

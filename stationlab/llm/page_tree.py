@@ -153,6 +153,15 @@ def describe(page: Page) -> np.ndarray:
         order[i] = children[up]
         children[up] += 1
         child_tags[up][page.tag[i]] = child_tags[up].get(page.tag[i], 0) + 1
+    # The nearest element, itself included, that says what it is for: 1 the article, -1 else.
+    setting = [0] * n
+    for i in range(1, n):
+        if page.tag[i] in AROUND_TAGS or not page.names[i].isdisjoint(AROUND_NAMES):
+            setting[i] = -1
+        elif page.tag[i] in TAGS[6] or not page.names[i].isdisjoint(NAMES[-1]):
+            setting[i] = 1
+        else:
+            setting[i] = setting[page.parent[i]]
     rows = []
     for i in range(n):
         up = max(page.parent[i], 0)
@@ -164,6 +173,6 @@ def describe(page: Page) -> np.ndarray:
             page.tag[i] in AROUND_TAGS, not page.names[i].isdisjoint(AROUND_NAMES),
             math.log1p(c), min(1.0, linked[i] / (c + 1)), c / tags[i], marks[i] / (c + 1) * 100,
             depth[i], order[i] / siblings, siblings, child_tags[up].get(page.tag[i], 1),
-            c / (chars[up] + 1), math.log1p(chars[up] / siblings), children[i],
+            c / (chars[up] + 1), math.log1p(chars[up] / siblings), children[i], setting[i],
         ))
     return np.array(rows, np.float32)

@@ -110,3 +110,18 @@ def test_a_headline_in_the_header_of_an_article_stays():
     article = f"<article><header><h1>The mill</h1></header><p>{text}</p></article>"
     source = f"<body>{menu}{article}<footer><p>Example</p></footer></body>"
     assert main_text.extract([source], main_text.train()) == [f"The mill\n{text}"]
+
+
+def test_links_inside_an_article_stay():
+    text = "The river rose again in spring, and the mill stood still. Nobody had seen so much water since the flood."
+    menu = '<nav><ul><li><a href="/">Home</a></li><li><a href="/b">News</a></li></ul></nav>'
+    names = ["The flood of 1910", "Mills on the river", "A map"]
+    links = "<ul>" + "".join(f'<li><a href="/x">{n}</a></li>' for n in names) + "</ul>"
+    model = main_text.train()
+    for article, want in (
+        (f"<article><h1>The mill</h1><p>{text}</p>{links}<p>{text}</p></article>", ["The mill", text, *names, text]),
+        (f"<main><p>{text}</p><h2>Sources</h2>{links}</main>", [text, "Sources", *names]),
+        (f'<article><p>{text}</p><div class="related"><h2>More</h2>{links}</div></article>', [text]),
+    ):
+        source = f"<body>{menu}{article}<footer><p>Example</p></footer></body>"
+        assert main_text.extract([source], model)[0].split("\n") == want
