@@ -161,3 +161,20 @@ def test_copied_records_are_found(spark):
     table = spark.createDataFrame(rows, "station_id string, day int, element string, value int")
     current = table.select("station_id", F.date_add(F.lit("2000-01-01"), F.col("day")).alias("obs_date"), "element", "value")
     assert [tuple(r) for r in neighbours.duplicate_records(current).collect()] == [("A", "B", 400, 380)]
+
+
+def test_nearest_of_a_day_in_crowds_and_far_apart():
+    # Made-up positions: a crowd at one place, a dense cluster, and others all over the world.
+    r = np.random.default_rng(5)
+    lat = np.concatenate([np.full(60, 10.0), r.uniform(40, 40.5, 200), r.uniform(-90, 90, 400)])
+    lon = np.concatenate([np.full(60, 20.0), r.uniform(7, 7.5, 200), r.uniform(-180, 180, 400)])
+    day, rank = r.integers(0, 3, len(lat)), r.permutation(len(lat))
+    near, far = neighbours.nearest_same_day(day, lat, lon, rank, km=1500.0, most=5)
+    phi, theta = np.radians(lat), np.radians(lon)
+    for i in range(len(lat)):
+        h = np.sin((phi - phi[i]) / 2) ** 2 + np.cos(phi[i]) * np.cos(phi) * np.sin((theta - theta[i]) / 2) ** 2
+        d = 2 * neighbours.EARTH_RADIUS_KM * np.arcsin(np.sqrt(h))
+        d[(day != day[i]) | (np.arange(len(lat)) == i) | (d > 1500)] = np.inf
+        want = np.lexsort((rank, d))[:5]
+        assert [x for x in near[i] if x >= 0] == [x for x in want if np.isfinite(d[x])]
+        assert far[i] == pytest.approx(d[want])
