@@ -60,3 +60,15 @@ def test_continuous_query_keeps_running(spark, tmp_path):
         assert table.count() == 2
     finally:
         cfg.query.stop()
+
+
+def test_ingest_compares_whole_rows_by_what_the_table_keeps(spark, tmp_path):
+    # Made-up rows whose dates or values type to the same, and repeats of them in a later file.
+    rows = [("NZ1", d, "TMAX", v, 0) for d, v in (("20200101", "7"), ("20200101", "007"), ("2020-1-1", "7"), ("x", "7"), ("x", " 7"), ("x", None))]
+    landing = str(tmp_path / "landing")
+    deliver(spark, landing, rows + rows[:2])
+    deliver(spark, landing, rows + [("NZ1", "20200101", "TMAX", "8", 0)])
+    cfg = settings(tmp_path, "whole")
+    table = jobs.ingest_stream(spark, cfg)
+    assert sorted(r.value or 0 for r in table.collect()) == [0, 0, 7, 7, 7, 7, 8]
+    assert "row_digest" not in spark.read.parquet(cfg.output_dir).columns
