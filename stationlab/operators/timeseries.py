@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import day_number, int_value, obs_date
+from stationlab.operators.partitions import dealt
 from stationlab.schemas import CORE_ELEMENTS
 
 
@@ -81,7 +82,7 @@ def daily_values_by_year(
         ).otherwise(blocks)
     placed = rows.select("*", F.inline(blocks)).drop("year")
     return (
-        placed.repartition("station_id", "block")
+        dealt(placed, raw, "station_id", "block")
         .groupBy("station_id", "block", "is_context", "obs_date", "element")
         .agg(F.max("delivery").alias("delivery"))
         .select(
