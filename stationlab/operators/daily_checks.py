@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stationlab.functions import country_code, day_number, int_value, obs_date
 from stationlab.operators.joins import attach_dimension
+from stationlab.operators.partitions import dealt
 from stationlab.operators.quality import PLAUSIBLE_BOUNDS
 from stationlab.operators.timeseries import daily_values_by_year, delivery_rank, ranked_value
 
@@ -106,6 +107,7 @@ def temperature_contradictions(raw: DataFrame, jump: int = 250, streak: int = 20
     daily = daily_values_by_year(raw, ("TMAX", "TMIN")).where(F.col("value").isNotNull())
     day = Window.partitionBy("station_id", "block", "obs_date")
     highest, lowest = (F.max(F.when(F.col("element") == e, F.col("value"))).over(day) for e in ("TMAX", "TMIN"))
+    daily = dealt(daily, raw, "station_id")  # serves every window
     series = Window.partitionBy("station_id", "element").orderBy("obs_date")
     number = day_number("obs_date")
 
