@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlab.functions import day_number
+from stationlab.operators.partitions import dealt
 
 EULER = 0.5772156649  # mean of the standard Gumbel distribution
 MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
@@ -26,6 +27,7 @@ def concurrent_dry_stations(daily: DataFrame, least_days: int = 15) -> DataFrame
     """Per country and day with a precipitation value: stations that have one, and those of
     them in a dry spell of at least ``least_days`` consecutive days, over year ends too."""
     rain = daily.where(F.col("element") == "PRCP")
+    rain = dealt(rain, rain, "station_id")
     dry = F.col("value") == 0
     series = Window.partitionBy("station_id").orderBy("obs_date")
     # Consecutive dry days share the day number less the dry days so far.
@@ -44,9 +46,9 @@ def snow_depth_before_rain(daily: DataFrame, days: int = 7) -> DataFrame:
     def of(element: str) -> Column:
         return F.max(F.when(F.col("element") == element, F.col("value"))).alias(element)
 
+    rows = daily.where(F.col("element").isin("PRCP", "SNOW", "SNWD"))
     wide = (
-        daily.where(F.col("element").isin("PRCP", "SNOW", "SNWD"))
-        .repartition("station_id")  # serves both the days and the windows over them
+        dealt(rows, daily, "station_id")  # serves both the days and the windows over them
         .groupBy("station_id", "obs_date")
         .agg(of("PRCP"), of("SNOW"), of("SNWD"))
     )
