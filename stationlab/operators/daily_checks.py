@@ -135,14 +135,15 @@ def temperature_contradictions(raw: DataFrame, jump: int = 250, streak: int = 20
 def judged_daily(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """Every current daily value with ``reason``, the first check that it fails, or NULL.
 
-    A flag on any delivery that ties for the winning one counts."""
+    A flag on any delivery that ties for the winning one counts. Few deliveries repeat a key, so
+    they are dealt out at once, not first sorted and merged where they are read."""
     rows = raw.select(
         "station_id",
         obs_date("obs_date").alias("obs_date"),
         "element",
         F.struct("loaded_at", int_value("value").alias("value"), F.col("q_flag").isNotNull().alias("flagged")).alias("w"),
     ).where(F.col("obs_date").isNotNull())
-    merged = rows.groupBy(*KEY).agg(F.max("w").alias("w")).select(*KEY, "w.value", "w.flagged")
+    merged = dealt(rows, raw, *KEY).groupBy(*KEY).agg(F.max("w").alias("w")).select(*KEY, "w.value", "w.flagged")
     known = stations.select("station_id").distinct().withColumn("known", F.lit(True))
     value, outside = F.col("value"), F.lit(False)
     for element, (low, high) in PLAUSIBLE_BOUNDS.items():

@@ -41,3 +41,7 @@ def test_tasks_grow_with_the_daily_values(raw, job):
         F.lit("NZ").alias("country_code"),
     )
     assert tasks(job(daily)) == {40}
+
+
+def test_tasks_grow_with_the_checked_deliveries(raw):
+    assert tasks(daily_checks.judged_daily(raw, raw.select("station_id").distinct())) == {40}
