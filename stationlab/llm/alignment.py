@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,25 +33,45 @@ SPACE = "▁"  # stands for a space in pieces
 BYTE = re.compile("<0x([0-9A-F]{2})>")
 
 
-def groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[slice, slice]]:
-    """Slices of two token lists that cover the same bytes, from the tokens' ends."""
-    a_index = {end: i + 1 for i, end in enumerate(a_ends)}
-    b_index = {end: i + 1 for i, end in enumerate(b_ends)}
-    found, a, b = [], 0, 0
-    for end in sorted(a_index.keys() & b_index.keys()):
-        found.append((slice(a, a_index[end]), slice(b, b_index[end])))
-        a, b = a_index[end], b_index[end]
-    return found
-
-
-def links(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """Places of every two tokens that overlap, within one group that starts both lists at the
-    same byte. Each step passes the token that ends first."""
-    found, i, j = [], 0, 0
-    while i < len(a_ends) and j < len(b_ends):
-        found.append((i, j))
-        i, j = i + (a_ends[i] <= b_ends[j]), j + (b_ends[j] <= a_ends[i])
-    return found
+def flat(lists: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(lists), np.int64)
+
+
+def grouped_and_linked(a: list[list[int]], b: list[list[int]], a_sizes: np.ndarray, b_sizes: np.ndarray) -> list[tuple]:
+    """Token and group counts, groups as text, and linked pairs of each piece of text, from its
+    ids in both vocabularies and the bytes of every token.
+
+    All pieces are laid end to end, and their tokens' ends compared at once. A group closes where
+    tokens of both end. Where any token ends, the two that cover the byte before it are linked."""
+    n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+    ids_a, ids_b = flat(a), flat(b)
+    ends_a, ends_b = np.cumsum(a_sizes[ids_a]), np.cumsum(b_sizes[ids_b])
+    both = ends_b[np.searchsorted(ends_b, ends_a)] == ends_a
+    shared, ends = ends_a[both], np.sort(np.append(ends_a[~both], ends_b), kind="stable")  # merges two sorted runs
+    linked = ids_a[np.searchsorted(ends_a, ends)] * PAIR + ids_b[np.searchsorted(ends_b, ends)]
+    # A group's tokens of a are written before those of b.
+    a_up_to, b_up_to = np.searchsorted(ends_a, shared, "right"), np.searchsorted(ends_b, shared, "right")
+    place_a = np.arange(len(ids_a)) + np.append(0, b_up_to)[np.searchsorted(shared, ends_a)]
+    place_b = np.arange(len(ids_b)) + a_up_to[np.searchsorted(shared, ends_b)]
+    ids, marks = np.empty(len(ids_a) + len(ids_b), np.int64), np.zeros(len(ids_a) + len(ids_b), np.int64)
+    ids[place_a], ids[place_b] = ids_a, ids_b
+    marks[place_a[a_up_to - 1]], marks[place_b[b_up_to - 1]] = 1, 2
+    numbers, which = np.unique(ids * 3 + marks, return_inverse=True)
+    words = np.array([f"{n // 3}{',|;'[n % 3]}" for n in numbers.tolist()], object)
+    written = "".join(words[which].tolist())
+    upto = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))[which])
+
+    piece_ends = ends_a[np.cumsum(n_a) - 1]
+    n_groups = np.diff(np.searchsorted(shared, piece_ends, "right"), prepend=0)
+    last_link = (np.searchsorted(ends, piece_ends, "right") * linked.itemsize).tolist()
+    last_letter = upto[np.cumsum(n_a + n_b) - 1].tolist()
+    links = linked.tobytes()
+    return [
+        (na, nb, ng, written[first : last - 1], links[start:end])
+        for na, nb, ng, first, last, start, end in zip(
+            n_a.tolist(), n_b.tolist(), n_groups.tolist(), [0, *last_letter], last_letter, [0, *last_link], last_link
+        )
+    ]
 
 
 class Aligner:
@@ -75,32 +95,31 @@ class Aligner:
         self.b_bytes = [
             bytes([int(m[1], 16)]) if (m := BYTE.fullmatch(n)) else n.replace(SPACE, " ").encode() for n in names
         ]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = [len(t) for t in self.a_bytes.values()]
+        self.b_sizes = np.array([len(t) for t in self.b_bytes], np.int64)
         self.whole = any(re.search(f"[^{SPACE}]{SPACE}", n) for n in names)  # pieces that span words
         self.known: dict[str, tuple | None] = {}
         self.size = 0
 
-    def _align(self, text: str, a: list[int], b: list[int]) -> tuple | None:
-        """Token and group counts, groups as text, and links; None where tokens lose bytes."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return None
-        a_ends, b_ends = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        written, linked = [], []
-        for of_a, of_b in groups(a_ends, b_ends):
-            written.append(f"{','.join(map(str, a[of_a]))}|{','.join(map(str, b[of_b]))}")
-            linked += [a[of_a][i] * PAIR + b[of_b][j] for i, j in links(a_ends[of_a], b_ends[of_b])]
-        return len(a), len(b), len(written), ";".join(written), np.array(linked, np.int64).tobytes()
+    def _align(self, pieces: list[str], a: list[list[int]], b: list[list[int]]) -> list[tuple | None]:
+        """Token and group counts, groups as text, and links of each piece; None where tokens
+        lose bytes."""
+        of_a, of_b = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        exact = [b"".join(map(of_a, x)) == b"".join(map(of_b, y)) == p.encode() for p, x, y in zip(pieces, a, b)]
+        if not any(exact):
+            return [None] * len(pieces)
+        found = iter(grouped_and_linked(list(compress(a, exact)), list(compress(b, exact)), self.a_sizes, self.b_sizes))
+        return [next(found) if e else None for e in exact]
 
     def _learn(self, pieces: list[str]) -> None:
         if self.size > REMEMBERED_BYTES:
             self.known.clear()
             self.size = 0
-        for piece, a, b in zip(
-            pieces,
-            self.a.encode_batch_fast(pieces, add_special_tokens=False),
-            self.b.encode([p[1:] for p in pieces], num_threads=1),  # it adds a space itself
-        ):
-            found = self.known[piece] = self._align(piece, a.ids, b)
+        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        b = self.b.encode([p[1:] for p in pieces], num_threads=1)  # it adds a space itself
+        for piece, found in zip(pieces, self._align(pieces, a, b)):
+            self.known[piece] = found
             self.size += 200 + len(piece) + (len(found[3]) + len(found[4]) if found else 0)
 
     def _cut(self, text: str) -> list[str]:
