@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationlab.functions import int_value, obs_date
+from stationlab.operators.partitions import dealt
 
 KEY = ("station_id", "obs_date", "element")
 
@@ -48,7 +49,7 @@ def typed_delivery(raw: DataFrame) -> DataFrame:
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """One row per key: greatest (loaded_at, value) wins, then the flags break ties so the
-    choice never depends on row order. ``max`` over a struct is a partial aggregate."""
+    choice never depends on row order."""
     winner = F.max(
         F.struct("loaded_at", "value", "m_flag", "q_flag", "s_flag", "obs_time")
     ).alias("w")
@@ -59,5 +60,9 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
 
 def merge_delivery(current: DataFrame, delivery: DataFrame) -> DataFrame:
     """The current table after a delivery of raw rows. Deliveries may come in any order, in
-    parts or twice: the result is the same."""
-    return latest_per_key(current.unionByName(typed_delivery(delivery)))
+    parts or twice: the result is the same.
+
+    Few rows share a key, so they are dealt out at once, not first sorted and merged where they
+    are read."""
+    both = current.select("loaded_at").unionAll(delivery.select("loaded_at"))
+    return latest_per_key(dealt(current.unionByName(typed_delivery(delivery)), both, *KEY))

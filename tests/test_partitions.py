@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stationlab.operators import daily_checks, partitions, quality, station_records, timeseries
+from stationlab.operators import daily_checks, deliveries, partitions, quality, station_records, timeseries
 from stationlab.schemas import RAW_OBSERVATION_COLUMNS
 
 
@@ -45,3 +45,7 @@ def test_tasks_grow_with_the_daily_values(raw, job):
 
 def test_tasks_grow_with_the_checked_deliveries(raw):
     assert tasks(daily_checks.judged_daily(raw, raw.select("station_id").distinct())) == {40}
+
+
+def test_tasks_grow_with_the_merged_deliveries(spark, raw):
+    assert tasks(deliveries.merge_delivery(spark.createDataFrame([], deliveries.CURRENT), raw)) == {40}
