@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from stationlab.schemas import RAW_OBSERVATIONS
 from stationlab.streaming import jobs
+from stationlab.streaming.silence import delivery_runs
 
 T0 = dt.datetime(2020, 3, 1)
 
@@ -72,3 +74,13 @@ def test_ingest_compares_whole_rows_by_what_the_table_keeps(spark, tmp_path):
     table = jobs.ingest_stream(spark, cfg)
     assert sorted(r.value or 0 for r in table.collect()) == [0, 0, 7, 7, 7, 7, 8]
     assert "row_digest" not in spark.read.parquet(cfg.output_dir).columns
+
+
+def test_deliveries_fold_to_runs_between_silences():
+    """Made-up times of two stations: what is folded in parts and together is the same."""
+    times = {"a": [1, 5, 9, 30, 33], "b": [7], None: [2, 40]}
+    rows = pd.DataFrame([(s, t, t) for s, ts in times.items() for t in ts], columns=["station_id", "first", "last"])
+    runs = [("a", 1, 9), ("a", 30, 33), ("b", 7, 7), (None, 2, 2), (None, 40, 40)]
+    assert list(delivery_runs(rows, 10).itertuples(index=False, name=None)) == runs
+    parts = pd.concat([delivery_runs(rows[i::2], 10) for i in range(2)])
+    assert set(delivery_runs(parts, 10).itertuples(index=False, name=None)) == set(runs)
