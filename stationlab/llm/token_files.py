@@ -18,24 +18,42 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs as pafs
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stationlab.llm.bpe import byte_letters
 from stationlab.llm.staging import in_id_order
 
 ROWS_PER_PART = 5_000
 REMEMBERED = 1_000_000  # pieces of text whose ids a worker keeps, and their characters
 REMEMBERED_CHARS = 50_000_000
-MARK = "\x01"  # parts pieces of text; texts that hold it are encoded without
+# How tokenizers for lower-cased words usually prepare a text.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LOWERED = {
+    "type": "Sequence",
+    "normalizers": [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}],
+}
+BYTE_WORDS = {
+    "type": "Sequence",
+    "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": PATTERN}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ],
+}
+WORDS = regex.compile(PATTERN)
+PLAIN = re.compile("[\n!-;=-~À-ÖØ-öø-ÿ]*")  # of these, only capitals change; special tokens have a "<"
 NO_ID = -(1 << 63)  # written for a document without doc_id
 PART = "part string, part_no long, documents long, ids long"
 
@@ -57,43 +75,62 @@ class PieceEncoder:
     """Encodes texts with a tokenizer that drops white space, piece by piece.
 
     No token crosses white space, so a text's ids are those of its pieces in turn. Pieces
-    repeat a great deal; the tokenizer sees each one once while it is remembered. The new
-    pieces of a text are encoded in one call, with ``MARK`` between them to part their ids."""
+    repeat a great deal; the tokenizer sees each one once while it is remembered. The usual
+    preparation for lower-cased words does little to plain letters: pieces of those are cut into
+    words here, and the tokenizer's model merges each new word."""
 
     def __init__(self, tokenizer: str, width: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.width = np.dtype(width)
+        spec = json.loads(tokenizer)
+        self.usual = (spec["normalizer"], spec["pre_tokenizer"]) == (LOWERED, BYTE_WORDS) and all(
+            "<" in t["content"] for t in spec["added_tokens"]
+        )
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
         self.size = 0
-        self.mark = self._ids(MARK)
 
-    def _ids(self, text: str) -> np.ndarray:
+    def _ids(self, text: str) -> bytes:
         (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found.ids, self.width)
-
-    def _learn(self, pieces: list[str], marked: bool) -> None:
-        if marked or len(self.mark) != 1:
-            self.known.update((p, self._ids(p).tobytes()) for p in pieces)
-            return
-        ids = self._ids(f" {MARK} ".join(pieces))
-        marks = np.flatnonzero(ids == self.mark) * self.width.itemsize
-        begins, ends = [0, *(marks + self.width.itemsize).tolist()], [*marks.tolist(), ids.nbytes]
-        together = ids.tobytes()
-        self.known.update((p, together[a:b]) for p, a, b in zip(pieces, begins, ends, strict=True))
+        return np.array(found.ids, self.width).tobytes()
+
+    def _learn_words(self, words: set[str]) -> None:
+        tokenize, size = self.model.tokenize, self.width.itemsize
+        for word in words:
+            tokens = tokenize(word.encode().decode("latin-1").translate(self.letters))
+            self.words[word] = b"".join([t.id.to_bytes(size, "little") for t in tokens])
+        self.size += sum(map(len, words))
+
+    def _learn(self, pieces: list[str]) -> None:
+        self.size += sum(map(len, pieces))
+        together = "\n".join(pieces)
+        if not self.usual or not PLAIN.fullmatch(together):
+            plain = [p for p in pieces if self.usual and PLAIN.fullmatch(p)]
+            self.known.update((p, self._ids(p)) for p in set(pieces).difference(plain))
+            pieces, together = plain, "\n".join(plain)
+        cut = [[p] if p.isalpha() else WORDS.findall(p) for p in together.lower().split("\n")]
+        self._learn_words(set(chain.from_iterable(cut)).difference(self.words))
+        ids = self.words.__getitem__
+        self.known.update((p, ids(ws[0]) if len(ws) == 1 else b"".join(map(ids, ws))) for p, ws in zip(pieces, cut))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             if len(self.known) > REMEMBERED or self.size > REMEMBERED_CHARS:
                 self.known.clear()
+                self.words.clear()
                 self.size = 0
             pieces = text.replace("\n", " ").split(" ")
-            new = list(set(pieces).difference(self.known))
-            if new:
-                self._learn(new, MARK in text)
-                self.size += sum(map(len, new))
-            yield b"".join(map(self.known.__getitem__, pieces))
+            found = list(map(self.known.get, pieces))
+            if None in found:
+                new = [i for i, ids in enumerate(found) if ids is None]
+                self._learn(list({pieces[i] for i in new}))
+                for i in new:
+                    found[i] = self.known[pieces[i]]
+            yield b"".join(found)
 
 
 @lru_cache(maxsize=1)
