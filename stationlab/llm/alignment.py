@@ -8,6 +8,8 @@ corpus tells which token of one vocabulary a token of the other stands for most
 
 from __future__ import annotations
 
+import gc
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -31,6 +33,7 @@ BATCH_CHARS = 4_000_000
 FREQUENT_PAIRS = 100_000
 SPACE = "▁"  # stands for a space in pieces
 BYTE = re.compile("<0x([0-9A-F]{2})>")
+WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")  # the usual byte-level pattern doesn't cut these
 
 
 def flat(lists: list[list[int]]) -> np.ndarray:
@@ -86,7 +89,14 @@ class Aligner:
         self.a.no_padding()
         self.a.encode_special_tokens = True  # in texts their strings are ordinary text
         self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        byte_of = {letter: b for b, letter in enumerate(byte_letters())}
+        self.model = self.a.model
+        spec = json.loads(tokenizer)
+        cut = spec["pre_tokenizer"] or {}
+        self.usual = not spec["normalizer"] and (cut.get("type"), cut.get("add_prefix_space"), cut.get("use_regex", True)) == (
+            "ByteLevel", False, True
+        ) and all(t["special"] for t in spec["added_tokens"])
+        self.letters = dict(enumerate(byte_letters()))
+        byte_of = {letter: b for b, letter in self.letters.items()}
         self.a_bytes = {
             i: bytes(map(byte_of.__getitem__, token)) if set(token) <= byte_of.keys() else token.encode()
             for token, i in self.a.get_vocab().items()
@@ -112,11 +122,22 @@ class Aligner:
         found = iter(grouped_and_linked(list(compress(a, exact)), list(compress(b, exact)), self.a_sizes, self.b_sizes))
         return [next(found) if e else None for e in exact]
 
+    def _a_ids(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of each piece in the byte-level vocabulary. Its model merges plain words as they
+        are; only other pieces need the whole tokenizer."""
+        plain = [self.usual and WORD.fullmatch(p) is not None for p in pieces]
+        others = self.a.encode_batch_fast([p for p, w in zip(pieces, plain) if not w], add_special_tokens=False)
+        rest, merge, letters = iter(others), self.model.tokenize, self.letters
+        return [
+            [t.id for t in merge(p.encode().decode("latin-1").translate(letters))] if w else next(rest).ids
+            for p, w in zip(pieces, plain)
+        ]
+
     def _learn(self, pieces: list[str]) -> None:
         if self.size > REMEMBERED_BYTES:
             self.known.clear()
             self.size = 0
-        a = [e.ids for e in self.a.encode_batch_fast(pieces, add_special_tokens=False)]
+        a = self._a_ids(pieces)
         b = self.b.encode([p[1:] for p in pieces], num_threads=1)  # it adds a space itself
         for piece, found in zip(pieces, self._align(pieces, a, b)):
             self.known[piece] = found
@@ -136,7 +157,11 @@ class Aligner:
         cut = [self._cut(t) if t else [] for t in texts]
         new = dict.fromkeys(p for pieces in cut for p in pieces)
         held = {p: self.known[p] for p in new if p in self.known}
-        self._learn([p for p in new if p not in held])
+        gc.disable()  # this makes very many small objects, none of them part of a cycle
+        try:
+            self._learn([p for p in new if p not in held])
+        finally:
+            gc.enable()
         held |= {p: self.known[p] for p in new if p not in held}
         made = []
         for pieces in cut:
