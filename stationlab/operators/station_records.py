@@ -28,15 +28,17 @@ def concurrent_dry_stations(daily: DataFrame, least_days: int = 15) -> DataFrame
     them in a dry spell of at least ``least_days`` consecutive days, over year ends too."""
     rain = daily.where(F.col("element") == "PRCP")
     rain = dealt(rain, rain, "station_id")
-    dry = F.col("value") == 0
+    dry, day = F.col("value") == 0, day_number("obs_date")
     series = Window.partitionBy("station_id").orderBy("obs_date")
-    # Consecutive dry days share the day number less the dry days so far.
-    marked = rain.select(
-        "station_id", "country_code", "obs_date", F.when(dry, day_number("obs_date") - F.count_if(dry).over(series)).alias("run")
-    )
-    length = F.count("run").over(Window.partitionBy("station_id", "run"))
-    return marked.withColumn("length", length).groupBy("country_code", "obs_date").agg(
-        F.count("*").alias("stations"), F.count_if(F.col("length") >= least_days).alias("dry_stations")
+    # Consecutive dry days share the day number less the dry days so far. A day whose run still
+    # goes on ``least_days`` - 1 rows later puts all days up to that one in a spell.
+    run = F.when(dry, day - F.count_if(dry).over(series))
+    runs = rain.select("station_id", "country_code", "obs_date", run.alias("run"))
+    opens = F.lead("run", least_days - 1).over(series) == F.col("run")
+    opened = runs.withColumn("opened", F.when(opens, day))
+    in_spell = F.max("opened").over(series) > day - least_days
+    return opened.withColumn("in_spell", in_spell).groupBy("country_code", "obs_date").agg(
+        F.count("*").alias("stations"), F.count_if("in_spell").alias("dry_stations")
     )
 
 

@@ -32,6 +32,17 @@ def test_obs_date_types_only_real_calendar_days(spark):
     assert got == [want for _, want in cases]
 
 
+def test_obs_date_of_every_day_and_of_near_misses(spark):
+    days = [dt.date(y, 1, 1) + dt.timedelta(n) for y in (1, 999, 1000, 1582, 1900, 2000, 2023, 9999) for n in range(365)]
+    cases = [(f"{d.year:04}{d.month:02}{d.day:02}", d) for d in days]
+    cases += [(text, None) for text in (
+        "+2020101", "-2020101", "2020101 ", "2020101.", "20200001", "20200100", "20200132", "20200431", "19000229",
+        "120200101", "2020010", "", "\u0661" * 4, "\u0661" * 8,
+    )]
+    df = spark.createDataFrame(cases, "d string, want date")
+    assert df.where(~obs_date("d").eqNullSafe(F.col("want"))).collect() == []
+
+
 def test_int_value_accepts_only_optional_minus_and_digits(spark):
     cases = [("70.0", None), (" 12", None), ("12 ", None), ("+5", None), ("-9999", -9999),
              ("9999", 9999), ("0", 0), ("-0", 0), ("007", 7), (None, None), ("", None)]

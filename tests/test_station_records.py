@@ -1,5 +1,6 @@
 """Jobs on station records whose results SQL can't state, against slow versions of them."""
 
+import datetime as dt
 import gzip
 import json
 import math
@@ -42,6 +43,23 @@ def holds(geometry: str, lon: float, lat: float) -> bool:
     return False
 
 
+def test_dry_spells_are_found_in_one_ordering_of_the_days(spark):
+    # Made-up values: runs of 14, 15 and 31 dry days, ended by rain, a missing day or the record's end.
+    first = dt.date(2019, 12, 1)
+    dry = {"NZ1": [*range(14), *range(15, 30)], "NZ2": [*range(14), *range(20, 51)]}
+    wet = {"NZ1": [14], "NZ2": [51]}
+    rows = [(s, "NZ", first + dt.timedelta(n), "PRCP", v) for v, of in ((0, dry), (7, wet)) for s, days in of.items() for n in days]
+    daily = spark.createDataFrame(rows, "station_id string, country_code string, obs_date date, element string, value int")
+    found = station_records.concurrent_dry_stations(daily)
+    want = {
+        first + dt.timedelta(n): (sum(n in dry[s] + wet[s] for s in dry), (15 <= n < 30) + (20 <= n < 51))
+        for n in range(52) if any(n in dry[s] + wet[s] for s in dry)
+    }
+    assert {r.obs_date: (r.stations, r.dry_stations) for r in found.collect()} == want
+    plan = station_records.concurrent_dry_stations(daily)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_map_features(spark, request, which):
     data_dir = request.getfixturevalue(which)
